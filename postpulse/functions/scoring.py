@@ -87,6 +87,26 @@ def keywords(text: Column, lexicon: Lexicon = JOB_LEXICON, *, is_lower: bool = F
     return F.when(lt.isNotNull(), joined)
 
 
+def found_terms(text: Column, terms, *, is_lower: bool = False) -> Column:
+    """Array of the ``terms`` found in the text, in the given order; null for
+    null text.  Each term is tested exactly once."""
+    lt = text if is_lower else lowered(text)
+    if not terms:
+        return F.when(lt.isNotNull(), F.array().cast("array<string>"))
+    return F.when(lt.isNotNull(), F.array_compact(F.array(*[F.when(_found(lt, t), F.lit(t)) for t in terms])))
+
+
+def confidence_from_found(intent_found: Column, topic_found: Column, topic_size: int) -> Column:
+    """The score from found-term arrays (see ``found_terms``)."""
+    hit = F.when(intent_found.isNotNull(), F.size(intent_found) > 0)
+    return confidence_from_hits(hit, F.size(topic_found), topic_size)
+
+
+def keywords_from_found(intent_found: Column, topic_found: Column) -> Column:
+    """Comma-joined keywords from found-term arrays; null for null text."""
+    return F.when(intent_found.isNotNull(), F.concat_ws(",", intent_found, topic_found))
+
+
 def keyword_array(keywords_col: Column) -> Column:
     """Split a keyword string; '' gives [''] so posts without terms keep a bucket."""
     return F.split(keywords_col, ",")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import scoring
 from ..functions.lexicon import Lexicon
+from .posts import LOWER_TEXT, with_lower_text
 
 # Lexicons are configuration; larger tables are refused rather than collected.
 MAX_LEXICON_TERMS = 20000
@@ -59,7 +60,7 @@ def score_with_lexicons(posts: DataFrame, lexicons: list[Lexicon], keep=("id",),
     All lexicons are evaluated in a single pass over the posts (one
     generator over an array of structs), not one scan per lexicon.
     """
-    lt: Column = scoring.lowered(F.col(text))
+    lt: Column = F.col(LOWER_TEXT)
     if not lexicons:
         return posts.select(
             F.lit(None).cast("string").alias("lexicon"), *keep,
@@ -75,6 +76,6 @@ def score_with_lexicons(posts: DataFrame, lexicons: list[Lexicon], keep=("id",),
             for lex in lexicons
         ]
     )
-    return posts.where(F.col(text).isNotNull()).select(*keep, F.inline(per)).select(
+    return with_lower_text(posts.where(F.col(text).isNotNull()), text).select(*keep, F.inline(per)).select(
         "lexicon", *keep, "confidence", "keywords"
     )

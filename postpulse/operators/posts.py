@@ -18,6 +18,7 @@ from ..functions import payload as P
 from ..functions import scoring
 from ..functions.lexicon import HIGH_CONFIDENCE_THRESHOLD, JOB_LEXICON, Lexicon
 from ..functions.timefmt import event_time
+from .columns import compute_once
 
 ENRICHED_COLUMNS = ("value", "id", "text", "author_id", "createddatetimeutc", "confidence", "keywords")
 POST_COLUMNS = ("value", "id", "text", "author_id", "created_at")
@@ -44,7 +45,7 @@ def classify(lines: DataFrame) -> DataFrame:
     Adds the VARIANT column ``_payload`` and ``_reason`` (null for posts).
     Null and zero-length values are skipped entirely.
     """
-    parsed = drop_keepalives(lines).withColumn(PAYLOAD, P.parse_payload(F.col("value")))
+    parsed = compute_once(drop_keepalives(lines), **{PAYLOAD: P.parse_payload(F.col("value"))})
     text = P.data_field(F.col(PAYLOAD), "text")
     return parsed.withColumn(REASON, P.reject_reason(F.col("value"), F.col(PAYLOAD), text))
 
@@ -71,26 +72,69 @@ def rejected_posts(lines: DataFrame, keep: Sequence[str] = ("topic", "partition"
     return rejects_from_classified(classify(lines), keep=keep)
 
 
-def score_columns(text: Column, lexicon: Lexicon = JOB_LEXICON) -> list[Column]:
-    """confidence and keywords over one lower-cased text expression."""
-    lt = scoring.lowered(text)
+LOWER_TEXT = "_lower_text"
+INTENT_FOUND = "_intent_found"
+TOPIC_FOUND = "_topic_found"
+
+
+def with_lower_text(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add the lower-cased text once, so every term test reads one column."""
+    return compute_once(df, **{LOWER_TEXT: scoring.lowered(F.col(text))})
+
+
+def with_found_terms(df: DataFrame, lexicon: Lexicon = JOB_LEXICON, text: str = "text") -> DataFrame:
+    """Add the found intent and topic terms, testing every term once per row.
+
+    The score, the keywords and the two hit counts are all derived from
+    these two small arrays instead of re-running the substring tests.
+    """
+    lt = with_lower_text(df, text)
+    low = F.col(LOWER_TEXT)
+    return compute_once(
+        lt,
+        **{
+            INTENT_FOUND: scoring.found_terms(low, lexicon.intent, is_lower=True),
+            TOPIC_FOUND: scoring.found_terms(low, lexicon.topic, is_lower=True),
+        },
+    )
+
+
+def score_columns(lexicon: Lexicon = JOB_LEXICON) -> list[Column]:
+    """confidence and keywords from the found-term columns."""
+    intent, topic = F.col(INTENT_FOUND), F.col(TOPIC_FOUND)
+    return [
+        scoring.confidence_from_found(intent, topic, len(lexicon.topic)).alias("confidence"),
+        scoring.keywords_from_found(intent, topic).alias("keywords"),
+    ]
+
+
+def hit_columns() -> list[Column]:
+    """intent_hit and topic_terms from the found-term columns."""
+    intent, topic = F.col(INTENT_FOUND), F.col(TOPIC_FOUND)
     return [
-        scoring.confidence(lt, lexicon, is_lower=True).alias("confidence"),
-        scoring.keywords(lt, lexicon, is_lower=True).alias("keywords"),
+        F.when(intent.isNotNull(), F.size(intent) > 0).alias("intent_hit"),
+        F.when(topic.isNotNull(), F.size(topic)).alias("topic_terms"),
     ]
 
 
+def scored(df: DataFrame, lexicon: Lexicon = JOB_LEXICON, text: str = "text") -> DataFrame:
+    """``df`` plus confidence and keywords (helper columns dropped)."""
+    return with_found_terms(df, lexicon, text).select(
+        *[F.col(c) for c in df.columns], *score_columns(lexicon)
+    )
+
+
 def enrich(posts: DataFrame, lexicon: Lexicon = JOB_LEXICON, keep: Sequence[str] = ()) -> DataFrame:
     """The stored post row: created_at replaced by its UTC event time, plus
     confidence and keywords.  Filters nothing."""
-    return posts.select(
+    return with_found_terms(posts, lexicon).select(
         *keep,
         "value",
         "id",
         "text",
         "author_id",
         event_time(F.col("created_at")).alias("createddatetimeutc"),
-        *score_columns(F.col("text"), lexicon),
+        *score_columns(lexicon),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import tokens as T
+from .columns import compute_once
 
 # Upper bound on the term rows compiled into expressions.  Rule tables are
 # configuration; a table above this bound is refused rather than collected.
@@ -108,18 +109,24 @@ def rule_matches(rule: Rule, padded_tokens: Column, lang: Column, is_retweet: Co
     return F.coalesce(cond, F.lit(False))
 
 
+TOKENS = "_tokens"
+
+
 def matched_tags(
     rules: list[Rule] | tuple[Rule, ...],
     text: Column,
     lang: Column,
     is_retweet: Column,
     normalise: bool = False,
+    padded: Column | None = None,
 ) -> Column:
     """Sorted array of the tags of every rule the row matches ([] for none,
-    and for null text)."""
+    and for null text).  ``padded`` is the text's token string when it has
+    already been computed."""
     if normalise:
         rules = [_normalise(r) for r in rules]
-    padded = T.token_string(text)
+    if padded is None:
+        padded = T.token_string(text)
     parts = [F.when(rule_matches(r, padded, lang, is_retweet), F.lit(r.tag)) for r in rules]
     if not parts:
         return F.array().cast("array<string>")
@@ -128,10 +135,15 @@ def matched_tags(
 
 
 def tag_posts(posts: DataFrame, rules, text="text", lang="lang", is_retweet="is_retweet", normalise=False) -> DataFrame:
-    """Add ``tags``: every rule each row matches, row by row."""
-    return posts.withColumn(
-        "tags", matched_tags(rules, F.col(text), F.col(lang), F.col(is_retweet), normalise=normalise)
+    """Add ``tags``: every rule each row matches, row by row.
+
+    The token string is computed once per row and shared by all term tests.
+    """
+    with_tokens = compute_once(posts, **{TOKENS: T.token_string(F.col(text))})
+    tags = matched_tags(
+        rules, F.col(text), F.col(lang), F.col(is_retweet), normalise=normalise, padded=F.col(TOKENS)
     )
+    return with_tokens.withColumn("tags", tags).drop(TOKENS)
 
 
 def rule_match_pairs(tagged: DataFrame, key: str = "id") -> DataFrame:

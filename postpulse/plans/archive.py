@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import scoring
 from ..functions.timefmt import event_time
 from ..operators import lexicons as L
+from ..operators import posts as PO
 from ..operators import rules as R
 from ..sources.tables import read_table
 
@@ -65,7 +66,7 @@ def rule_score_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
         normalise=True,
     )
     pairs = tagged.groupBy("id", "text").agg(F.bool_or(F.size("tags") > 0).alias("matched"))
-    scored = pairs.select("id", "text", scoring.confidence(F.col("text")).alias("confidence"), "matched")
+    scored = PO.scored(pairs).select("id", "text", "confidence", "matched")
     return scored.where((F.col("confidence") > F.lit(0.5).cast("float")) != F.col("matched"))
 
 
@@ -77,8 +78,9 @@ def heuristic_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("text").isNotNull() & F.col("label_job").isNotNull())
         .distinct()
     )
-    predicted = scoring.confidence(F.col("text")) > F.lit(0.5).cast("float")
-    return labelled.groupBy("label_job", predicted.alias("predicted")).agg(F.count(F.lit(1)).alias("posts"))
+    predicted = F.col("confidence") > F.lit(0.5).cast("float")
+    scored = PO.scored(labelled).select("label_job", predicted.alias("predicted"))
+    return scored.groupBy("label_job", "predicted").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def url_domain_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,22 +53,17 @@ def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two score inputs: any intent term, number of distinct topic terms."""
-    lt = scoring.lowered(F.col("text"))
-    return feed_posts(spark, base_dir).select(
-        "id",
-        scoring.intent_hit(lt, is_lower=True).alias("intent_hit"),
-        scoring.topic_terms(lt, is_lower=True).alias("topic_terms"),
-    )
+    return posts.with_found_terms(feed_posts(spark, base_dir)).select("id", *posts.hit_columns())
 
 
 def confidence_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """id and job-post confidence (FLOAT)."""
-    return feed_posts(spark, base_dir).select("id", scoring.confidence(F.col("text")).alias("confidence"))
+    return posts.scored(feed_posts(spark, base_dir)).select("id", "confidence")
 
 
 def keyword_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """id and comma-joined lexicon keywords."""
-    return feed_posts(spark, base_dir).select("id", scoring.keywords(F.col("text")).alias("keywords"))
+    return posts.scored(feed_posts(spark, base_dir)).select("id", "keywords")
 
 
 def enriched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
