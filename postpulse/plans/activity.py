@@ -14,7 +14,10 @@ from ..operators import counters, posts, sequence
 from ..sources.tables import read_table
 from .feed import feed_enriched, feed_posts, keyword_rows, minute_keyword_counts
 
-HIGH = F.lit(HIGH_CONFIDENCE_THRESHOLD).cast("float")
+
+
+def _high() -> F.Column:
+    return F.lit(HIGH_CONFIDENCE_THRESHOLD).cast("float")
 RECORD_META = ("topic", "partition", "offset", "timestamp")
 
 
@@ -44,7 +47,7 @@ def source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     with_source = p.select(P.data_field(F.col(posts.PAYLOAD), "source").alias("source"), "text")
     return posts.scored(with_source).groupBy("source").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count_if(F.col("confidence") > HIGH).alias("job_posts"),
+        F.count_if(F.col("confidence") > _high()).alias("job_posts"),
     )
 
 
@@ -96,7 +99,7 @@ def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("posts"),
             F.count_distinct("id").alias("distinct_posts"),
-            F.count_if(F.col("confidence") > HIGH).alias("high_confidence_posts"),
+            F.count_if(F.col("confidence") > _high()).alias("high_confidence_posts"),
             F.min("createddatetimeutc").alias("first_event"),
             F.max("createddatetimeutc").alias("last_event"),
         )
@@ -107,7 +110,7 @@ def top_authors(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` authors with the most distinct likely job posts, ranked."""
     e = feed_enriched(spark, base_dir).select("author_id", "id", "confidence")
     per = (
-        e.where(F.col("author_id").isNotNull() & F.col("id").isNotNull() & (F.col("confidence") > HIGH))
+        e.where(F.col("author_id").isNotNull() & F.col("id").isNotNull() & (F.col("confidence") > _high()))
         .groupBy("author_id")
         .agg(F.count_distinct("id").alias("job_posts"))
     )
