@@ -46,6 +46,17 @@ def job_rule_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.tags_per_key(tagged)
 
 
+def tagged_topic_records(posts_df: DataFrame, rules) -> DataFrame:
+    """Posts matching any rule as topic records: key = id, value = JSON with
+    id, text and the sorted matched tags.  Works on a stream."""
+    tagged = R.tag_posts(posts_df.select("id", "text", "lang", "is_retweet"), rules)
+    matched = tagged.where(F.size("tags") > 0)
+    return matched.select(
+        F.col("id").cast("binary").alias("key"),
+        F.to_json(F.struct("id", "text", "tags")).cast("binary").alias("value"),
+    )
+
+
 def rule_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows matched per filter rule and one-minute event-time window."""
     tagged = _tagged(spark, base_dir, ("created_at", "text", "lang", "is_retweet"))
