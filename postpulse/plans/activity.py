@@ -312,3 +312,14 @@ def feed_outages(spark: SparkSession, base_dir: str, min_gap_seconds: float = 60
         "seconds",
         (F.col("prev_conn_id") != F.col("next_conn_id")).alias("reconnect"),
     )
+
+
+def near_duplicate_posts(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Feed posts grouped with the other posts whose texts are near copies
+    (estimated Jaccard similarity of word 3-shingles at least ``threshold``)."""
+    from ..operators.neardup import near_duplicate_groups
+    from ..session import checkpoint_root
+
+    checkpoint_root(spark)
+    p = feed_posts(spark, base_dir).select("id", "author_id", "text").dropDuplicates(["id", "text"])
+    return near_duplicate_groups(p, threshold)
