@@ -138,6 +138,17 @@ def enrich(posts: DataFrame, lexicon: Lexicon = JOB_LEXICON, keep: Sequence[str]
     )
 
 
+def timed(posts_df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Posts with their event time only, for jobs that need no score.
+
+    Scores are computed behind a generator that Catalyst cannot prune, so
+    time-only jobs take this path instead of ``enrich``.
+    """
+    return posts_df.select(
+        *keep, "value", "id", "text", "author_id", event_time(F.col("created_at")).alias("createddatetimeutc")
+    )
+
+
 def high_confidence(enriched: DataFrame, threshold: float = HIGH_CONFIDENCE_THRESHOLD) -> DataFrame:
     """Posts scoring strictly above ``threshold``, compared as float."""
     return enriched.where(F.col("confidence") > F.lit(threshold).cast("float"))

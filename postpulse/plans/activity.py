@@ -12,7 +12,7 @@ from ..functions.lexicon import HIGH_CONFIDENCE_THRESHOLD
 from ..functions.timefmt import event_time, utc_date, utc_hour
 from ..operators import counters, posts, sequence
 from ..sources.tables import read_table
-from .feed import feed_enriched, feed_posts, keyword_rows, minute_keyword_counts
+from .feed import feed_enriched, feed_posts, feed_timed, keyword_rows, minute_keyword_counts
 
 
 
@@ -67,7 +67,7 @@ def delivered_rule_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def minute_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct authors per one-minute event-time window."""
-    e = feed_enriched(spark, base_dir).select("author_id", "createddatetimeutc")
+    e = feed_timed(spark, base_dir).select("author_id", "createddatetimeutc")
     return (
         e.where(F.col("createddatetimeutc").isNotNull())
         .groupBy(F.window("createddatetimeutc", "1 minute"))
@@ -82,7 +82,7 @@ def hourly_distinct_authors_approx(spark: SparkSession, base_dir: str, lg_k: int
     Sketches hold a few kilobytes per hour whatever the volume, merge
     map-side, and stay exact for small hours (coupon mode).
     """
-    e = feed_enriched(spark, base_dir).select("author_id", "createddatetimeutc")
+    e = feed_timed(spark, base_dir).select("author_id", "createddatetimeutc")
     return (
         e.where(F.col("createddatetimeutc").isNotNull())
         .groupBy(utc_hour(F.col("createddatetimeutc")).alias("hour_start"))
@@ -121,7 +121,7 @@ def top_authors(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 def author_bursts(spark: SparkSession, base_dir: str, gap_minutes: int = 10) -> DataFrame:
     """Sessions of each author's posts split by gaps of ``gap_minutes`` or more."""
-    e = feed_enriched(spark, base_dir).select("author_id", "createddatetimeutc")
+    e = feed_timed(spark, base_dir).select("author_id", "createddatetimeutc")
     s = sequence.sessionize(e, "author_id", "createddatetimeutc", gap_minutes * 60)
     return s.select(
         "author_id",
@@ -133,7 +133,7 @@ def author_bursts(spark: SparkSession, base_dir: str, gap_minutes: int = 10) ->
 
 def repeated_texts(spark: SparkSession, base_dir: str, min_authors: int = 3) -> DataFrame:
     """Normalised texts used by at least ``min_authors`` distinct authors."""
-    e = feed_enriched(spark, base_dir).select("text", "author_id", "createddatetimeutc")
+    e = feed_timed(spark, base_dir).select("text", "author_id", "createddatetimeutc")
     norm = F.trim(F.regexp_replace(F.lower("text"), r"(?U)\s+", " "))
     return (
         e.where(F.col("text").isNotNull())
@@ -192,7 +192,7 @@ def latest_post_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str, delay_seconds: int = 60) -> DataFrame:
     """Per event hour: posts, posts arriving more than ``delay_seconds`` late, worst lag."""
-    e = feed_enriched(spark, base_dir, keep=("timestamp",)).select("timestamp", "createddatetimeutc")
+    e = feed_timed(spark, base_dir, keep=("timestamp",)).select("timestamp", "createddatetimeutc")
     lag = _lag_seconds("timestamp", "createddatetimeutc")
     return (
         e.where(F.col("createddatetimeutc").isNotNull())
@@ -207,7 +207,7 @@ def late_arrivals(spark: SparkSession, base_dir: str, delay_seconds: int = 60) -
 
 def arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of arrival lag per topic (rank error 1/accuracy)."""
-    e = feed_enriched(spark, base_dir, keep=("topic", "timestamp")).select("topic", "timestamp", "createddatetimeutc")
+    e = feed_timed(spark, base_dir, keep=("topic", "timestamp")).select("topic", "timestamp", "createddatetimeutc")
     lag = _lag_seconds("timestamp", "createddatetimeutc")
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     return (

@@ -29,6 +29,11 @@ def feed_enriched(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
     return posts.enrich(feed_posts(spark, base_dir, keep), keep=keep)
 
 
+def feed_timed(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
+    """Posts with event time but no score (cheaper for time-only queries)."""
+    return posts.timed(feed_posts(spark, base_dir, keep), keep=keep)
+
+
 def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record's bytes decoded to the raw line; key and metadata dropped."""
     return feed_lines(spark, base_dir)
@@ -89,7 +94,7 @@ def _time_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per one-minute event-time window, every window written."""
-    return counters.post_counts(feed_enriched(spark, base_dir).select("createddatetimeutc"))
+    return counters.post_counts(feed_timed(spark, base_dir).select("createddatetimeutc"))
 
 
 def minute_high_confidence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
