@@ -35,6 +35,11 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?U)^{WS_CLASS}+|{WS_CLASS}+$", "")
 
 
+def collapse_ws(text: Column) -> Column:
+    """Every run of white space made one space, leading and trailing removed."""
+    return F.trim(F.regexp_replace(text, rf"(?U){WS_CLASS}+", " "))
+
+
 def is_blank(text: Column) -> Column:
     """True when the text is empty or only white space."""
     return text.rlike(rf"(?U)^{WS_CLASS}*$")

@@ -134,7 +134,7 @@ def author_bursts(spark: SparkSession, base_dir: str, gap_minutes: int = 10) ->
 def repeated_texts(spark: SparkSession, base_dir: str, min_authors: int = 3) -> DataFrame:
     """Normalised texts used by at least ``min_authors`` distinct authors."""
     e = feed_timed(spark, base_dir).select("text", "author_id", "createddatetimeutc")
-    norm = F.trim(F.regexp_replace(F.lower("text"), r"(?U)\s+", " "))
+    norm = P.collapse_ws(F.lower("text"))
     return (
         e.where(F.col("text").isNotNull())
         .groupBy(norm.alias("norm_text"))

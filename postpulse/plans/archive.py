@@ -109,7 +109,7 @@ def url_domain_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _point(coords) -> "F.Column":
-    return coords.isNotNull() & (F.size(coords) >= 2)
+    return coords.isNotNull() & (F.size(F.filter(coords, lambda x: x.isNotNull())) >= 2)
 
 
 def place_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def place_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "author_id", F.col("geo.place_id").alias("place_id"),
         F.col("geo.coordinates.coordinates").alias("coords"),
     )
-    with_point = F.when(_point(F.col("coords")) & F.forall("coords", lambda x: x.isNotNull()), F.col("id"))
+    with_point = F.when(_point(F.col("coords")), F.col("id"))
     return (
         a.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
