@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import scoring
 from ..functions.lexicon import Lexicon
+from .columns import compute_once
 from .posts import LOWER_TEXT, with_lower_text
 
 # Lexicons are configuration; larger tables are refused rather than collected.
@@ -57,25 +58,33 @@ def valid_lexicons(lexicons: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> l
 def score_with_lexicons(posts: DataFrame, lexicons: list[Lexicon], keep=("id",), text: str = "text") -> DataFrame:
     """One row per post and lexicon: lexicon, ``keep`` columns, confidence, keywords.
 
-    All lexicons are evaluated in a single pass over the posts (one
-    generator over an array of structs), not one scan per lexicon.
+    Every term of every lexicon is tested once per post (bit masks computed
+    in one pass), and one generator emits a row per lexicon: a single scan,
+    not one per lexicon.
     """
-    lt: Column = F.col(LOWER_TEXT)
     if not lexicons:
         return posts.select(
             F.lit(None).cast("string").alias("lexicon"), *keep,
             F.lit(None).cast("float").alias("confidence"), F.lit(None).cast("string").alias("keywords"),
         ).where(F.lit(False))
-    per = F.array(
-        *[
+    lowered = with_lower_text(posts.where(F.col(text).isNotNull()), text)
+    lt: Column = F.col(LOWER_TEXT)
+    masks = {}
+    for i, lex in enumerate(lexicons):
+        masks[f"_i{i}"] = scoring.term_masks(lt, lex.intent, is_lower=True)
+        masks[f"_t{i}"] = scoring.term_masks(lt, lex.topic, is_lower=True)
+    with_masks = compute_once(lowered, **masks)
+    per = []
+    for i, lex in enumerate(lexicons):
+        im, tm = F.col(f"_i{i}"), F.col(f"_t{i}")
+        hit = scoring.mask_count(im, len(lex.intent)) > 0
+        n = scoring.mask_count(tm, len(lex.topic))
+        words = scoring.mask_terms(im, lex.intent) + scoring.mask_terms(tm, lex.topic)
+        per.append(
             F.struct(
                 F.lit(lex.name).alias("lexicon"),
-                scoring.confidence(lt, lex, is_lower=True).alias("confidence"),
-                scoring.keywords(lt, lex, is_lower=True).alias("keywords"),
+                scoring.confidence_from_hits(hit, n, len(lex.topic)).alias("confidence"),
+                (F.concat_ws(",", *words) if words else F.lit("")).alias("keywords"),
             )
-            for lex in lexicons
-        ]
-    )
-    return with_lower_text(posts.where(F.col(text).isNotNull()), text).select(*keep, F.inline(per)).select(
-        "lexicon", *keep, "confidence", "keywords"
-    )
+        )
+    return with_masks.select(*keep, F.inline(F.array(*per))).select("lexicon", *keep, "confidence", "keywords")

@@ -73,8 +73,8 @@ def rejected_posts(lines: DataFrame, keep: Sequence[str] = ("topic", "partition"
 
 
 LOWER_TEXT = "_lower_text"
-INTENT_FOUND = "_intent_found"
-TOPIC_FOUND = "_topic_found"
+INTENT_MASKS = "_intent_masks"
+TOPIC_MASKS = "_topic_masks"
 
 
 def with_lower_text(df: DataFrame, text: str = "text") -> DataFrame:
@@ -83,38 +83,46 @@ def with_lower_text(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_found_terms(df: DataFrame, lexicon: Lexicon = JOB_LEXICON, text: str = "text") -> DataFrame:
-    """Add the found intent and topic terms, testing every term once per row.
+    """Add bit masks of the found intent and topic terms, testing every term
+    once per row.
 
-    The score, the keywords and the two hit counts are all derived from
-    these two small arrays instead of re-running the substring tests.
+    The score, the keywords and the two hit counts all derive from these
+    masks with bit operations instead of re-running the substring tests.
     """
     lt = with_lower_text(df, text)
     low = F.col(LOWER_TEXT)
     return compute_once(
         lt,
         **{
-            INTENT_FOUND: scoring.found_terms(low, lexicon.intent, is_lower=True),
-            TOPIC_FOUND: scoring.found_terms(low, lexicon.topic, is_lower=True),
+            INTENT_MASKS: scoring.term_masks(low, lexicon.intent, is_lower=True),
+            TOPIC_MASKS: scoring.term_masks(low, lexicon.topic, is_lower=True),
         },
     )
 
 
+def _hits(lexicon: Lexicon) -> tuple[Column, Column]:
+    intent, topic = F.col(INTENT_MASKS), F.col(TOPIC_MASKS)
+    hit = F.when(intent.isNotNull(), scoring.mask_count(intent, len(lexicon.intent)) > 0)
+    n = F.when(topic.isNotNull(), scoring.mask_count(topic, len(lexicon.topic)))
+    return hit, n
+
+
 def score_columns(lexicon: Lexicon = JOB_LEXICON) -> list[Column]:
-    """confidence and keywords from the found-term columns."""
-    intent, topic = F.col(INTENT_FOUND), F.col(TOPIC_FOUND)
+    """confidence and keywords from the term masks."""
+    hit, n = _hits(lexicon)
+    intent, topic = F.col(INTENT_MASKS), F.col(TOPIC_MASKS)
+    words = scoring.mask_terms(intent, lexicon.intent) + scoring.mask_terms(topic, lexicon.topic)
+    keywords = F.when(intent.isNotNull(), F.concat_ws(",", *words) if words else F.lit(""))
     return [
-        scoring.confidence_from_found(intent, topic, len(lexicon.topic)).alias("confidence"),
-        scoring.keywords_from_found(intent, topic).alias("keywords"),
+        scoring.confidence_from_hits(hit, n, len(lexicon.topic)).alias("confidence"),
+        keywords.alias("keywords"),
     ]
 
 
-def hit_columns() -> list[Column]:
-    """intent_hit and topic_terms from the found-term columns."""
-    intent, topic = F.col(INTENT_FOUND), F.col(TOPIC_FOUND)
-    return [
-        F.when(intent.isNotNull(), F.size(intent) > 0).alias("intent_hit"),
-        F.when(topic.isNotNull(), F.size(topic)).alias("topic_terms"),
-    ]
+def hit_columns(lexicon: Lexicon = JOB_LEXICON) -> list[Column]:
+    """intent_hit and topic_terms from the term masks."""
+    hit, n = _hits(lexicon)
+    return [hit.alias("intent_hit"), n.alias("topic_terms")]
 
 
 def scored(df: DataFrame, lexicon: Lexicon = JOB_LEXICON, text: str = "text") -> DataFrame:
