@@ -75,7 +75,8 @@ def train(archive: DataFrame, model_path: str | None = None, test_percent: int =
     )
     # The labelled examples are few compared with the archive: keep them in
     # memory across the fitting passes instead of re-reading the archive.
-    ex = ex.cache()
+    parallelism = archive.sparkSession.sparkContext.defaultParallelism
+    ex = ex.coalesce(parallelism).cache()
     model = pipeline().fit(ex.where(F.col("split") == "train"))
     if model_path:
         model.write().overwrite().save(model_path)

@@ -17,14 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _sorted(df: DataFrame, order: list[str], n: int | None) -> DataFrame:
-    return df.repartitionByRange(_partitions(df, n), *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data (few for small inputs, many for large ones).
+    ranged = df.repartitionByRange(n, *order) if n else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
 # --------------------------------------------------------------------------- gaps
