@@ -323,3 +323,22 @@ def near_duplicate_posts(spark: SparkSession, base_dir: str, threshold: float =
     checkpoint_root(spark)
     p = feed_posts(spark, base_dir).select("id", "author_id", "text").dropDuplicates(["id", "text"])
     return near_duplicate_groups(p, threshold)
+
+
+def hourly_source_job_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client application and UTC event hour: post records, likely job
+    posts and their share, to watch which posting tools send job ads when."""
+    p = feed_posts(spark, base_dir, payload=True)
+    with_source = p.select(
+        P.data_field(F.col(posts.PAYLOAD), "source").alias("source"), "text", "created_at"
+    )
+    scored = posts.scored(with_source).select(
+        "source", event_time(F.col("created_at")).alias("t"), "confidence"
+    )
+    counts = (
+        scored.where(F.col("t").isNotNull())
+        .groupBy("source", utc_hour(F.col("t")).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("confidence") > _high()).alias("job_posts"))
+    )
+    return counts.select("source", "hour_start", "posts", "job_posts",
+                         (F.col("job_posts") / F.col("posts")).alias("job_share"))

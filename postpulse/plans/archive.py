@@ -69,6 +69,25 @@ def rule_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def rule_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per filter rule and UTC event day: archived rows the rule matches and
+    how many of them the lexicon score also calls likely job posts, to tune
+    rule terms against the score."""
+    from ..functions.timefmt import utc_date
+
+    tagged = _tagged(spark, base_dir, ("created_at", "text", "lang", "is_retweet"))
+    scored = PO.scored(tagged.where(F.size("tags") > 0))
+    rows = scored.select(
+        event_time(F.col("created_at")).alias("t"), "confidence", F.explode("tags").alias("tag")
+    ).where(F.col("t").isNotNull())
+    counts = rows.groupBy("tag", utc_date(F.col("t")).alias("day")).agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(F.col("confidence") > F.lit(0.5).cast("float")).alias("high_confidence"),
+    )
+    return counts.select("tag", "day", "matched", "high_confidence",
+                         (F.col("high_confidence") / F.col("matched")).alias("agreement"))
+
+
 def rule_score_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts where the substring score (> 0.5) and the token job rules disagree."""
     tagged = R.tag_posts(

@@ -197,3 +197,26 @@ def test_connection_sessions_partition_lines(spark, sf001):
         for r in pq.read_table(f"{sf001}/stream_lines.parquet").to_pylist()
         if r["value"] and model.classify(r["value"])[0] is not None
     )
+
+
+def test_hourly_source_job_share(spark, sf001):
+    import json
+
+    want = collections.Counter()
+    jobs = collections.Counter()
+    for r in pq.read_table(f"{sf001}/feed_records.parquet").to_pylist():
+        line = model.decode(r["value"])
+        if not line:
+            continue
+        post, _ = model.classify(line)
+        if post is None:
+            continue
+        t = model.event_time(post["created_at"])
+        if t is None:
+            continue
+        src = json.loads(line)["data"].get("source")
+        key = (src, t.replace(minute=0, second=0))
+        want[key] += 1
+        jobs[key] += model.confidence(post["text"]) > model.f32(0.5)
+    got = {(r.source, r.hour_start): (r.posts, r.job_posts) for r in activity.hourly_source_job_share(spark, sf001).collect()}
+    assert got == {k: (v, jobs[k]) for k, v in want.items()}

@@ -230,3 +230,20 @@ def test_near_duplicate_groups_match_brute_force(spark):
     for a, _ in texts:
         want[find(a)].add(a)
     assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in want.values() if len(g) >= 2)
+
+
+def test_rule_hit_rates(spark, sf001):
+    rules = _rules(sf001)
+    want = collections.Counter()
+    high = collections.Counter()
+    for row in _archive(sf001):
+        t = model.event_time(row["created_at"])
+        if t is None:
+            continue
+        for tag, rule in rules.items():
+            if _matches(rule, row):
+                want[(tag, t.date())] += 1
+                if model.confidence(row["text"]) > model.f32(0.5):
+                    high[(tag, t.date())] += 1
+    got = {(r.tag, r.day): (r.matched, r.high_confidence) for r in archive.rule_hit_rates(spark, sf001).collect()}
+    assert got == {k: (v, high[k]) for k, v in want.items()}
