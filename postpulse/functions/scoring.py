@@ -87,45 +87,6 @@ def keywords(text: Column, lexicon: Lexicon = JOB_LEXICON, *, is_lower: bool = F
     return F.when(lt.isNotNull(), joined)
 
 
-MASK_BITS = 62
-
-
-def term_masks(text: Column, terms, *, is_lower: bool = False) -> Column:
-    """Which ``terms`` occur, as an array of bigint bit masks (62 terms per
-    element, bit ``i % 62`` of element ``i // 62``); null for null text.
-
-    Each term is tested exactly once; counting and keyword listing then use
-    cheap bit operations, all inside generated code.
-    """
-    lt = text if is_lower else lowered(text)
-    chunks = [terms[i : i + MASK_BITS] for i in range(0, len(terms), MASK_BITS)] or [()]
-    masks = []
-    for chunk in chunks:
-        m = F.lit(0).cast("bigint")
-        for bit, term in enumerate(chunk):
-            m = m + F.when(_found(lt, term), F.lit(1 << bit).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-        masks.append(m)
-    return F.when(lt.isNotNull(), F.array(*masks))
-
-
-def mask_count(masks: Column, n_terms: int) -> Column:
-    """Number of terms found, from ``term_masks``."""
-    chunks = max(1, -(-n_terms // MASK_BITS))
-    total = None
-    for j in range(chunks):
-        c = F.bit_count(masks[j]).cast("int")
-        total = c if total is None else total + c
-    return total
-
-
-def mask_terms(masks: Column, terms) -> list[Column]:
-    """One Column per term: the term when its bit is set, else null."""
-    return [
-        F.when(masks[i // MASK_BITS].bitwiseAND(F.lit(1 << (i % MASK_BITS)).cast("bigint")) != 0, F.lit(t))
-        for i, t in enumerate(terms)
-    ]
-
-
 def found_terms(text: Column, terms, *, is_lower: bool = False) -> Column:
     """Array of the ``terms`` found in the text, in the given order; null for
     null text.  Each term is tested exactly once."""

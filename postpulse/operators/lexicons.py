@@ -58,9 +58,9 @@ def valid_lexicons(lexicons: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> l
 def score_with_lexicons(posts: DataFrame, lexicons: list[Lexicon], keep=("id",), text: str = "text") -> DataFrame:
     """One row per post and lexicon: lexicon, ``keep`` columns, confidence, keywords.
 
-    Every term of every lexicon is tested once per post (bit masks computed
-    in one pass), and one generator emits a row per lexicon: a single scan,
-    not one per lexicon.
+    Every term of every lexicon is tested once per post (found-term arrays
+    computed in one pass), and one generator emits a row per lexicon: a
+    single scan, not one per lexicon.
     """
     if not lexicons:
         return posts.select(
@@ -69,22 +69,19 @@ def score_with_lexicons(posts: DataFrame, lexicons: list[Lexicon], keep=("id",),
         ).where(F.lit(False))
     lowered = with_lower_text(posts.where(F.col(text).isNotNull()), text)
     lt: Column = F.col(LOWER_TEXT)
-    masks = {}
+    found = {}
     for i, lex in enumerate(lexicons):
-        masks[f"_i{i}"] = scoring.term_masks(lt, lex.intent, is_lower=True)
-        masks[f"_t{i}"] = scoring.term_masks(lt, lex.topic, is_lower=True)
-    with_masks = compute_once(lowered, **masks)
+        found[f"_i{i}"] = scoring.found_terms(lt, lex.intent, is_lower=True)
+        found[f"_t{i}"] = scoring.found_terms(lt, lex.topic, is_lower=True)
+    with_found = compute_once(lowered, **found)
     per = []
     for i, lex in enumerate(lexicons):
-        im, tm = F.col(f"_i{i}"), F.col(f"_t{i}")
-        hit = scoring.mask_count(im, len(lex.intent)) > 0
-        n = scoring.mask_count(tm, len(lex.topic))
-        words = scoring.mask_terms(im, lex.intent) + scoring.mask_terms(tm, lex.topic)
+        it, tp = F.col(f"_i{i}"), F.col(f"_t{i}")
         per.append(
             F.struct(
                 F.lit(lex.name).alias("lexicon"),
-                scoring.confidence_from_hits(hit, n, len(lex.topic)).alias("confidence"),
-                (F.concat_ws(",", *words) if words else F.lit("")).alias("keywords"),
+                scoring.confidence_from_found(it, tp, len(lex.topic)).alias("confidence"),
+                scoring.keywords_from_found(it, tp).alias("keywords"),
             )
         )
-    return with_masks.select(*keep, F.inline(F.array(*per))).select("lexicon", *keep, "confidence", "keywords")
+    return with_found.select(*keep, F.inline(F.array(*per))).select("lexicon", *keep, "confidence", "keywords")

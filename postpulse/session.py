@@ -22,6 +22,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() reads the context's folder.
+            spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
