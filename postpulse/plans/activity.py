@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import payload as P
-from ..functions import scoring
 from ..functions.lexicon import HIGH_CONFIDENCE_THRESHOLD
 from ..functions.timefmt import event_time, utc_date, utc_hour
-from ..operators import counters, posts, sequence
+from ..operators import posts, sequence
 from ..sources.tables import read_table
 from .feed import feed_enriched, feed_posts, feed_timed, keyword_rows, minute_keyword_counts
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import scoring
 from ..functions.timefmt import event_time
 from ..operators import lexicons as L
 from ..operators import posts as PO

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import payload as P
-from ..functions import scoring
 from ..functions.timefmt import event_time as parse_event_time
 from ..operators import counters, posts
 from ..sources import topics
@@ -133,8 +132,8 @@ def feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def collector_publish(spark: SparkSession, base_dir: str, topic: str = "jobposts.raw") -> DataFrame:
     """Topic records the collector publishes: constant key, each non-empty line unchanged."""
-    lines = posts.drop_keepalives(read_table(spark, base_dir, LINES).select("value"))
-    return topics.to_topic_records(lines, topic=topic, key=F.lit("tweet"))
+    records, _ = topics.publish_lines(read_table(spark, base_dir, LINES).select("value"), topic, key=F.lit("tweet"))
+    return records
 
 
 def enriched_topic_publish(spark: SparkSession, base_dir: str, topic: str = "jobposts.enriched") -> DataFrame:

@@ -6,7 +6,6 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from postpulse.operators import sequence
 from postpulse.plans import activity

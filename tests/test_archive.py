@@ -1,7 +1,6 @@
 """Rules, rule sets, entities and lexicons against brute-force versions."""
 
 import collections
-import os
 import re
 
 import duckdb

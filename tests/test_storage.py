@@ -78,3 +78,12 @@ def test_topic_records(spark, sf0001):
     bodies = [json.loads(r.value) for r in pub]
     assert all(set(b) == {"id", "text", "author_id", "createddatetimeutc", "confidence", "keywords"} for b in bodies)
     assert ids == {b["id"] for b in bodies}
+
+
+def test_publish_reports_received_lines(spark, sf0001):
+    from postpulse.sources import topics
+
+    lines = spark.read.parquet(f"{sf0001}/stream_lines.parquet").select("value")
+    records, obs = topics.publish_lines(lines, "jobposts.raw", key=F.lit("tweet"))
+    n = records.count()
+    assert obs.get["received"] == n == lines.where(F.length("value") > 0).count()

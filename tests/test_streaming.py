@@ -105,3 +105,19 @@ def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
     assert sorted(int(r.id) for r in rows) == list(range(9))
     assert {r.run_name for r in rows} == {"r1"}
     assert {r.batch_id for r in rows if r.id == "8"} == {4}
+
+
+def test_posts_stream_into_jdbc_table(spark, scratch_dir):
+    from postpulse.sources import jdbc
+    from postpulse.streaming.sinks import jdbc_batch_sink
+
+    _land(f"{scratch_dir}/landing", SCRIPT)
+    url = jdbc.embedded_derby_url(spark)
+    sinks = {"posts": jdbc_batch_sink(url, "lv_jobtweet", jdbc.DERBY_PROPERTIES, column_types=jdbc.POSTS_COLUMN_TYPES)}
+    cfg = J.JobConfig(trigger={"availableNow": True})
+    stream = read_table_stream(spark, f"{scratch_dir}/landing", FEED_SCHEMA, max_files_per_trigger=1)
+    J.run_to_completion(J.start_post_analytics(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg, ["posts"],
+                                               sinks=sinks))
+    back = jdbc.read_jdbc(spark, url, "lv_jobtweet", jdbc.DERBY_PROPERTIES)
+    assert back.columns == list(PO.ENRICHED_COLUMNS)
+    assert sorted(int(r.id) for r in back.collect()) == list(range(9))
