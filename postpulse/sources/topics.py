@@ -52,22 +52,19 @@ def to_topic_records(lines: DataFrame, topic: str, key: Column | None = None, va
 
 def publish_lines(lines: DataFrame, topic: str, key: Column | None = None, value_col: str = "value"):
     """The collector's publish step: drop zero-length keep-alives, turn every
-    other line unchanged into a topic record, and count the published lines
-    as a side output while the records are written.
+    other line unchanged into a topic record, and count the published lines.
 
-    Returns ``(records, observation)``.  For a batch DataFrame the count is
-    ``observation.get["received"]`` after an action; on a stream the same
-    metric appears in each progress report under ``observedMetrics``.
+    Returns ``(records, received)``.  For a batch, ``received`` is a one-row
+    DataFrame (column ``received``).  For a stream, the count is attached to
+    the records as the observed metric ``received_lines`` (reported in each
+    progress update) and ``received`` is None.
     """
-    from pyspark.sql import Observation
-
     kept = lines.where(F.length(value_col) > 0)
     if lines.isStreaming:
         counted = kept.observe("received_lines", F.count(F.lit(1)).alias("received"))
         return to_topic_records(counted, topic, key, value_col), None
-    observation = Observation("received_lines")
-    counted = kept.observe(observation, F.count(F.lit(1)).alias("received"))
-    return to_topic_records(counted, topic, key, value_col), observation
+    received = kept.agg(F.count(F.lit(1)).alias("received"))
+    return to_topic_records(kept, topic, key, value_col), received
 
 
 def enriched_records(enriched: DataFrame, topic: str) -> DataFrame:

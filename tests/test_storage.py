@@ -84,6 +84,6 @@ def test_publish_reports_received_lines(spark, sf0001):
     from postpulse.sources import topics
 
     lines = spark.read.parquet(f"{sf0001}/stream_lines.parquet").select("value")
-    records, obs = topics.publish_lines(lines, "jobposts.raw", key=F.lit("tweet"))
+    records, received = topics.publish_lines(lines, "jobposts.raw", key=F.lit("tweet"))
     n = records.count()
-    assert obs.get["received"] == n == lines.where(F.length("value") > 0).count()
+    assert received.first().received == n == lines.where(F.length("value") > 0).count()
