@@ -7,7 +7,10 @@ so a hot author or a busy minute is split over many tasks - and sorted
 within each partition.  One Arrow-batched pass per partition emits results
 that lie inside the partition, plus at most two boundary rows per partition.
 The boundary rows (bounded by twice the partition count, independent of the
-data size) are stitched in a second, small step.
+data size) are stitched in a second, small step.  The scan's output feeds
+both the final rows and the stitching, so it is written once with a
+reliable checkpoint (in the session's checkpoint folder) instead of
+re-running the sort and the scan for each consumer.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def _sorted(df: DataFrame, order: list[str], n: int | None) -> DataFrame:
     # Without an explicit count, adaptive execution sizes the range
@@ -81,7 +86,8 @@ def consecutive_gaps(
                 edge[f"n{c}"] = [first[c], prev[c]]
             yield edge
 
-    scanned = _sorted(base, keys, num_partitions).mapInPandas(scan, out_schema)
+    checkpoint_root(df.sparkSession)
+    scanned = _sorted(base, keys, num_partitions).mapInPandas(scan, out_schema).checkpoint()
 
     def finish(pairs: DataFrame) -> DataFrame:
         return pairs.select(
@@ -176,7 +182,8 @@ def sessionize(
             yield pd.DataFrame([{"_k": open_sess[0], "start_us": open_sess[1], "last_us": open_sess[2],
                                  "rows": open_sess[3], "edge": 2 if emitted_any else 3}])
 
-    pieces = sorted_df.mapInPandas(scan, schema)
+    checkpoint_root(df.sparkSession)
+    pieces = sorted_df.mapInPandas(scan, schema).checkpoint()
     inside = pieces.where(F.col("edge") == 0).select("_k", "start_us", "last_us", "rows")
     edges = pieces.where(F.col("edge") != 0)
     # Merge edge pieces of one session that a partition boundary split: a
