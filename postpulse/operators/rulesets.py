@@ -52,12 +52,19 @@ def validate(desired: DataFrame, sets: DataFrame) -> DataFrame:
     ``MAX_RULES`` rules, a rule longer than ``MAX_RULE_LENGTH`` code points.
     ``sets`` lists every set id, so sets without rules are reported too.
     """
-    stats = desired.groupBy("ruleset_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bool_or(F.col("value").isNull() | (F.col("value") == "")).alias("has_empty"),
-        F.max(F.length("value")).alias("longest"),
+    # One grouped pass over the set ids and their rules (no join): a marker
+    # row per set keeps sets without rules, and partial aggregation keeps a
+    # set with many rules from landing unreduced in one task.
+    rows = sets.select("ruleset_id", F.lit(None).cast("string").alias("value"), F.lit(True).alias("is_set")).unionByName(
+        desired.select("ruleset_id", "value", F.lit(False).alias("is_set"))
     )
-    joined = sets.select("ruleset_id").join(stats, "ruleset_id", "left")
+    rule = ~F.col("is_set")
+    joined = rows.groupBy("ruleset_id").agg(
+        F.count_if(rule).alias("n"),
+        F.bool_or(rule & (F.col("value").isNull() | (F.col("value") == ""))).alias("has_empty"),
+        F.max(F.when(rule, F.length("value"))).alias("longest"),
+        F.bool_or("is_set").alias("in_sets"),
+    ).where(F.col("in_sets"))
     n = F.coalesce(F.col("n"), F.lit(0))
     status = (
         F.when(n == 0, F.lit(EMPTY_SET))
@@ -76,24 +83,33 @@ def compare(desired: DataFrame, committed: DataFrame, sets: DataFrame) -> DataFr
     (exact strings).  Order, ids and tags are ignored, and the test is
     one-sided when values repeat: desired [A, A] equals committed [A, B].
     """
-    committed_values = committed.select("ruleset_id", "value").distinct()
-    missing = (
-        desired.join(committed_values, ["ruleset_id", "value"], "left_anti")
-        .groupBy("ruleset_id")
-        .agg(F.count(F.lit(1)).alias("missing"))
+    # Both sides and a marker per set in one union, then two combinable
+    # aggregations: per (set, value) the desired and committed counts, then
+    # per set the totals and the desired rules whose value is not committed.
+    def side(df, d, c, is_set=False, value="value"):
+        return df.select(
+            "ruleset_id",
+            (F.col(value) if value else F.lit(None).cast("string")).alias("value"),
+            F.lit(d).alias("d"),
+            F.lit(c).alias("c"),
+            F.lit(is_set).alias("is_set"),
+        )
+
+    rows = side(desired, 1, 0).unionByName(side(committed, 0, 1)).unionByName(side(sets, 0, 0, True, None))
+    per_value = rows.groupBy("ruleset_id", "value").agg(
+        F.sum("d").alias("d"), F.sum("c").alias("c"), F.bool_or("is_set").alias("is_set")
+    )
+    per_set = per_value.groupBy("ruleset_id").agg(
+        F.sum("d").alias("desired"),
+        F.sum("c").alias("committed"),
+        F.sum(F.when((F.col("d") > 0) & (F.col("c") == 0), F.col("d")).otherwise(0)).alias("missing"),
+        F.bool_or("is_set").alias("in_sets"),
     )
-    n_desired = desired.groupBy("ruleset_id").agg(F.count(F.lit(1)).alias("desired"))
-    n_committed = committed.groupBy("ruleset_id").agg(F.count(F.lit(1)).alias("committed"))
-    out = (
-        sets.select("ruleset_id")
-        .join(n_desired, "ruleset_id", "left")
-        .join(n_committed, "ruleset_id", "left")
-        .join(missing, "ruleset_id", "left")
+    d, c = F.col("desired"), F.col("committed")
+    same = (d == c) & (F.col("missing") == 0)
+    return per_set.where(F.col("in_sets")).select(
+        "ruleset_id", d.cast("int").alias("desired"), c.cast("int").alias("committed"), same.alias("same")
     )
-    d = F.coalesce(F.col("desired"), F.lit(0))
-    c = F.coalesce(F.col("committed"), F.lit(0))
-    same = (d == c) & (F.coalesce(F.col("missing"), F.lit(0)) == 0)
-    return out.select("ruleset_id", d.cast("int").alias("desired"), c.cast("int").alias("committed"), same.alias("same"))
 
 
 def replacement_plan(desired: DataFrame, committed: DataFrame, changes: DataFrame) -> DataFrame:
