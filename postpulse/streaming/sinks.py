@@ -46,11 +46,12 @@ def read_batches(spark, root: str, schema_cols: list[str] | None = None, keep_id
 
 
 def jdbc_batch_sink(url: str, table: str, properties: dict[str, str], mode: str = "append",
-                    column_types: str | None = None) -> BatchSink:
-    """Append each batch to a JDBC table (the table is created when missing)."""
+                    column_types: str | None = None, max_connections: int = 32) -> BatchSink:
+    """Append each batch to a JDBC table (the table is created when missing),
+    with at most ``max_connections`` concurrent connections."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        writer = df.write
+        writer = df.write.option("numPartitions", str(max_connections))
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(url=url, table=table, mode=mode, properties=properties)
