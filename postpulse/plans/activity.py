@@ -341,3 +341,22 @@ def hourly_source_job_share(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return counts.select("source", "hour_start", "posts", "job_posts",
                          (F.col("job_posts") / F.col("posts")).alias("job_share"))
+
+
+def author_template_reuse(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Authors whose posts are near copies of other authors' posts, a sign of
+    reposting networks: per author, the near-duplicate groups it shares with
+    at least one other author, its posts in them, and the largest number of
+    authors in one of those groups.
+
+    Built from the groups of ``near_duplicate_posts`` with combinable
+    aggregates only: no author pairs are formed.
+    """
+    groups = near_duplicate_posts(spark, base_dir, threshold).where(F.col("author_id").isNotNull())
+    per_group = groups.groupBy("group_key").agg(F.count_distinct("author_id").alias("group_authors"))
+    shared = groups.join(per_group.where(F.col("group_authors") >= 2), "group_key")
+    return shared.groupBy("author_id").agg(
+        F.count_distinct("group_key").alias("shared_groups"),
+        F.count_distinct("id").alias("posts"),
+        F.max("group_authors").alias("largest_group_authors"),
+    )

@@ -219,3 +219,26 @@ def test_hourly_source_job_share(spark, sf001):
         jobs[key] += model.confidence(post["text"]) > model.f32(0.5)
     got = {(r.source, r.hour_start): (r.posts, r.job_posts) for r in activity.hourly_source_job_share(spark, sf001).collect()}
     assert got == {k: (v, jobs[k]) for k, v in want.items()}
+
+
+def test_author_template_reuse_counts_shared_groups(spark, sf001):
+    from postpulse.operators.neardup import near_duplicate_groups
+
+    groups = near_duplicate_groups(
+        activity.feed_posts(spark, sf001).select("id", "author_id", "text").dropDuplicates(["id", "text"])
+    ).collect()
+    authors = collections.defaultdict(set)
+    for r in groups:
+        if r.author_id is not None:
+            authors[r.group_key].add(r.author_id)
+    want = collections.defaultdict(lambda: [set(), set(), 0])
+    for r in groups:
+        n = len(authors[r.group_key])
+        if r.author_id is not None and n >= 2:
+            w = want[r.author_id]
+            w[0].add(r.group_key)
+            w[1].add(r.id)
+            w[2] = max(w[2], n)
+    got = {r.author_id: (r.shared_groups, r.posts, r.largest_group_authors)
+           for r in activity.author_template_reuse(spark, sf001).collect()}
+    assert got == {a: (len(g), len(i), m) for a, (g, i, m) in want.items()}
