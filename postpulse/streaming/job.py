@@ -10,6 +10,9 @@ with its own checkpoint:
     rejects    records without a usable post, with the reason
     late       (optional) posts the total counter dropped as late
 
+When both posts and rejects are requested they share one query ("records")
+that parses each micro-batch once and writes both tables from it.
+
 All queries share the parse and score expressions of the batch plans.  Sinks
 are idempotent per batch id, so a restart that replays an uncommitted batch
 never writes its rows twice.  When any query stops, the job stops the rest.
@@ -79,6 +82,7 @@ def start_post_analytics(
     arrival_col: str = "timestamp",
     keep: Sequence[str] = META,
     reject_keep: Sequence[str] = ("topic", "partition", "offset"),
+    share_parse: bool = True,
 ) -> dict[str, StreamingQuery]:
     """Start the job's queries over a streaming DataFrame of topic records.
 
@@ -102,7 +106,18 @@ def start_post_analytics(
     }
     sinks = dict(sinks or {})
     started: dict[str, StreamingQuery] = {}
+    outputs = list(outputs)
     try:
+        if share_parse and "posts" in outputs and "rejects" in outputs:
+            outputs = [o for o in outputs if o not in ("posts", "rejects")]
+            classified = posts.classify(posts.decode_records(records, keep=keep))
+            sink = posts_and_rejects_sink(
+                sinks.get("posts") or parquet_batch_sink(f"{out_root}/posts"),
+                sinks.get("rejects") or parquet_batch_sink(f"{out_root}/rejects"),
+                cfg.lexicon, keep, reject_keep,
+            )
+            started["records"] = _start(classified, f"{cfg.query_prefix}_records", sink,
+                                        f"{checkpoint_root}/records", cfg.trigger, "append")
         for name in outputs:
             df, mode = frames[name]
             sink = sinks.get(name) or parquet_batch_sink(f"{out_root}/{name}")
@@ -123,6 +138,23 @@ def start_post_analytics(
     return started
 
 
+def posts_and_rejects_sink(posts_sink: BatchSink, rejects_sink: BatchSink, lexicon: Lexicon,
+                           keep: Sequence[str], reject_keep: Sequence[str]) -> BatchSink:
+    """One micro-batch of classified records to both the posts and the
+    rejects sinks; the batch is parsed once and kept while both are written."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            enriched = posts.enrich(posts.posts_from_classified(kept, keep=keep), lexicon, keep=keep)
+            posts_sink(enriched.select(*posts.ENRICHED_COLUMNS), batch_id)
+            rejects_sink(posts.rejects_from_classified(kept, keep=reject_keep), batch_id)
+        finally:
+            kept.unpersist()
+
+    return sink
+
+
 def _seconds(duration: str) -> int:
     n, unit = duration.split()
     mult = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]

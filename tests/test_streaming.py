@@ -121,3 +121,24 @@ def test_posts_stream_into_jdbc_table(spark, scratch_dir):
     back = jdbc.read_jdbc(spark, url, "lv_jobtweet", jdbc.DERBY_PROPERTIES)
     assert back.columns == list(PO.ENRICHED_COLUMNS)
     assert sorted(int(r.id) for r in back.collect()) == list(range(9))
+
+
+def test_posts_and_rejects_share_one_parse(spark, scratch_dir):
+    script = [rows[:] for rows in SCRIPT]
+    _land(f"{scratch_dir}/landing", script)
+    # A cut-off line and an error document, made up for the test.
+    bad = [{"key": None, "value": v, "topic": "t", "partition": 1, "offset": i, "timestamp":
+            dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc), "timestampType": 0}
+           for i, v in enumerate([b'{"data":{"id":"x","text":"cut', b'{"errors":[{"title":"x"}]}', b""])]
+    path = f"{scratch_dir}/landing/part-0099.parquet"
+    pq.write_table(pa.Table.from_pylist(bad, ARROW), path)
+    os.utime(path, (1_700_001_000, 1_700_001_000))
+    cfg = J.JobConfig(trigger={"availableNow": True})
+    stream = read_table_stream(spark, f"{scratch_dir}/landing", FEED_SCHEMA, max_files_per_trigger=1)
+    qs = J.start_post_analytics(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg, ["posts", "rejects"])
+    assert set(qs) == {"records"}
+    J.run_to_completion(qs)
+    stored = read_batches(spark, f"{scratch_dir}/out/posts").collect()
+    assert sorted(int(r.id) for r in stored) == list(range(9))
+    rej = sorted((r.offset, r.reason) for r in read_batches(spark, f"{scratch_dir}/out/rejects").collect())
+    assert rej == [(0, "malformed_json"), (1, "missing_text")]
