@@ -56,6 +56,7 @@ def test_rule_match_and_tags(spark, base):
 
 
 def test_job_rule_golden_cases(spark):
+    # Posts made up for the test.
     rows = [
         ("1", "hiring ML Engineer", "en", False),
         ("2", "Now hiring Software Developer", "en", False),
@@ -189,6 +190,7 @@ def test_lexicon_check_and_scores(spark, base):
 
 
 def test_near_duplicate_groups_match_brute_force(spark):
+    # Job ads made up for the test.
     base_ads = [
         "senior python developer wanted in berlin apply now with your cv and portfolio today please",
         "we are hiring a nurse for night shifts at the city clinic with good pay and benefits",
