@@ -163,3 +163,37 @@ def test_plans_have_no_python_evaluation(spark, sf001):
 def test_counter_scan_prunes_columns(spark, sf001):
     plan = feed.minute_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_payload_fields_match_model(spark, base):
+    import json
+
+    want = collections.Counter()
+    for r in _records(base):
+        line = model.decode(r["value"])
+        if not line:
+            continue
+        post, _ = model.classify(line)
+        if post is None:
+            continue
+        data = json.loads(line)["data"]
+        geo = data.get("geo") or {}
+        coords = (geo.get("coordinates") or {}).get("coordinates")
+        ents = data.get("entities") or {}
+        tags = ents.get("hashtags")
+        urls = ents.get("urls")
+        want[(
+            post["id"],
+            model._json_text(data.get("source")),
+            model._json_text(geo.get("place_id")),
+            float(coords[0]) if coords and len(coords) > 0 and coords[0] is not None else None,
+            float(coords[1]) if coords and len(coords) > 1 and coords[1] is not None else None,
+            None if tags is None else tuple(t.get("tag") for t in tags),
+            None if urls is None else tuple(u.get("expanded_url") for u in urls),
+        )] += 1
+    got = collections.Counter(
+        (r.id, r.source, r.place_id, r.longitude, r.latitude,
+         None if r.hashtags is None else tuple(r.hashtags), None if r.urls is None else tuple(r.urls))
+        for r in feed.payload_fields(spark, base).collect()
+    )
+    assert got == want
