@@ -242,3 +242,32 @@ def test_author_template_reuse_counts_shared_groups(spark, sf001):
     got = {r.author_id: (r.shared_groups, r.posts, r.largest_group_authors)
            for r in activity.author_template_reuse(spark, sf001).collect()}
     assert got == {a: (len(g), len(i), m) for a, (g, i, m) in want.items()}
+
+
+def test_hashtag_and_source_counts(spark, sf001):
+    import json
+
+    tags = collections.defaultdict(set)
+    sources = collections.Counter()
+    jobs = collections.Counter()
+    for r in pq.read_table(f"{sf001}/feed_records.parquet").to_pylist():
+        line = model.decode(r["value"])
+        if not line:
+            continue
+        post, _ = model.classify(line)
+        if post is None:
+            continue
+        data = json.loads(line)["data"]
+        src = data.get("source")
+        sources[src] += 1
+        jobs[src] += model.confidence(post["text"]) > model.f32(0.5)
+        t = model.event_time(post["created_at"])
+        if t is None or post["id"] is None:
+            continue
+        for h in (data.get("entities") or {}).get("hashtags") or []:
+            if h.get("tag") is not None:
+                tags[(t.date(), h["tag"].lower())].add(post["id"])
+    got = {(r.day, r.tag): r.posts for r in activity.hashtag_counts(spark, sf001).collect()}
+    assert got == {k: len(v) for k, v in tags.items()}
+    got = {r.source: (r.posts, r.job_posts) for r in activity.source_counts(spark, sf001).collect()}
+    assert got == {s: (n, jobs[s]) for s, n in sources.items()}
