@@ -271,3 +271,44 @@ def test_hashtag_and_source_counts(spark, sf001):
     assert got == {k: len(v) for k, v in tags.items()}
     got = {r.source: (r.posts, r.job_posts) for r in activity.source_counts(spark, sf001).collect()}
     assert got == {s: (n, jobs[s]) for s, n in sources.items()}
+
+
+def test_deliveries_activity_and_lateness(spark, sf001, posts):
+    by_id = collections.defaultdict(list)
+    for p in posts:
+        if p["id"] is not None:
+            by_id[p["id"]].append(p)
+    want = {
+        i: (len(ps), len({p["value"] for p in ps}), min(p["arrived"] for p in ps), max(p["arrived"] for p in ps),
+            sorted({p["topic"] for p in ps}))
+        for i, ps in by_id.items() if len(ps) > 1
+    }
+    got = {r.id: (r.deliveries, r.distinct_values, r.first_arrival, r.last_arrival, r.topics)
+           for r in activity.duplicate_deliveries(spark, sf001).collect()}
+    assert got == want
+
+    acts = collections.defaultdict(lambda: [0, set(), 0, []])
+    for p in posts:
+        if p["author_id"] is None:
+            continue
+        a = acts[p["author_id"]]
+        a[0] += 1
+        if p["id"] is not None:
+            a[1].add(p["id"])
+        a[2] += p["conf"] > model.f32(0.5)
+        if p["t"] is not None:
+            a[3].append(p["t"])
+    want = {k: (n, len(ids), h, min(ts) if ts else None, max(ts) if ts else None)
+            for k, (n, ids, h, ts) in acts.items()}
+    got = {r.author_id: (r.posts, r.distinct_posts, r.high_confidence_posts, r.first_event, r.last_event)
+           for r in activity.author_activity(spark, sf001).collect()}
+    assert got == want
+
+    hours = collections.defaultdict(list)
+    for p in posts:
+        if p["t"] is not None:
+            hours[p["t"].replace(minute=0, second=0)].append((p["arrived"] - p["t"]).total_seconds())
+    want = {h: (len(v), sum(1 for x in v if x > 60)) for h, v in hours.items()}
+    rows = activity.late_arrivals(spark, sf001).collect()
+    assert {r.hour_start: (r.posts, r.late_posts) for r in rows} == want
+    assert all(abs(r.max_lag_seconds - max(hours[r.hour_start])) < 1e-6 for r in rows)
