@@ -312,3 +312,27 @@ def test_deliveries_activity_and_lateness(spark, sf001, posts):
     rows = activity.late_arrivals(spark, sf001).collect()
     assert {r.hour_start: (r.posts, r.late_posts) for r in rows} == want
     assert all(abs(r.max_lag_seconds - max(hours[r.hour_start])) < 1e-6 for r in rows)
+
+
+def test_repeated_texts_and_minute_authors(spark, sf001, posts):
+    import re
+
+    norm = collections.defaultdict(lambda: [set(), 0, []])
+    minutes = collections.defaultdict(set)
+    for p in posts:
+        if p["t"] is not None:
+            minutes[p["t"].replace(second=0)].add(p["author_id"])
+        if p["text"] is None:
+            continue
+        key = re.sub(r"[\s\x1c-\x1f]+", " ", p["text"].lower()).strip(" ")
+        n = norm[key]
+        if p["author_id"] is not None:
+            n[0].add(p["author_id"])
+        n[1] += 1
+        if p["t"] is not None:
+            n[2].append(p["t"])
+    want = {k: (len(a), c, min(ts) if ts else None) for k, (a, c, ts) in norm.items() if len(a) >= 3}
+    got = {r.norm_text: (r.authors, r.posts, r.first_event) for r in activity.repeated_texts(spark, sf001).collect()}
+    assert got == want
+    got = {r.start: r.authors for r in activity.minute_distinct_authors(spark, sf001).collect()}
+    assert got == {m: len(a - {None}) for m, a in minutes.items()}
