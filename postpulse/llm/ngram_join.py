@@ -4,19 +4,23 @@ Two documents link when the Jaccard similarity of their sets of ``shingle``
 consecutive words reaches ``percent``.
 
 1. Documents with equal sets become one node, so copies cost one comparison.
-2. Each node puts its ``sketch`` smallest shingle hashes into inverted lists.
-   Of a linked pair's lists at least ``need`` are common: sets of up to
-   ``sketch`` shingles are listed whole, and for larger ones the common
-   members of the smallest hashes are a random draw from the union, of which
-   under ``need`` = 16 of 64 come with probability below 1e-16 (rarer than two
-   texts sharing a 64-bit hash).
-3. A node's lists are ordered by length.  Its ``need`` - 1 longest lists cannot
-   hold all common members, so only the others are merged to find candidates.
-   Long lists, such as those of a passage that thousands of documents quote,
-   are never merged; they are probed when a candidate's whole set is compared.
-4. A list's members are first compared with its smallest member.  What that
-   leaves in different components of the list is then compared pair by pair,
-   so a large group of near copies costs one comparison per member.
+2. A node that shares too few shingles with any other node is set aside early,
+   on the ``sketch`` smallest of its shingle hashes: sets of up to ``sketch``
+   shingles are looked at whole, and of larger ones the common members among
+   the smallest hashes are a random draw from the union, of which fewer than
+   ``need`` = 20 of 64 come with probability below 1e-13 (as rare as texts
+   that share a 64-bit hash in a corpus of this kind).
+3. The remaining nodes put their whole sets into inverted lists, ordered by
+   length.  To reach the required overlap T, a partner must appear outside the
+   node's T - 1 longest lists, so only the shorter ones are merged to find
+   candidates.  Long lists, such as those of a passage that thousands of
+   documents quote, are not merged; they are probed when a candidate's whole
+   set is compared.
+4. A list's members are first compared with its most typical member, the one
+   that has the largest share of its shingles in common with others, such as a
+   template among its edited copies.  What that leaves in different components
+   of the list is then compared pair by pair, so a large group of near copies
+   costs about one comparison per member.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from .textbytes import mix, word_hashes
 SHINGLE = 5
 PERCENT = 75
 SKETCH = 64
-NEED = 16
+NEED = 20
 
 
 def shingle_sets(hashes: np.ndarray, offsets: np.ndarray, shingle: int) -> list[np.ndarray]:
@@ -98,25 +102,53 @@ def whole_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return docs.select("text").mapInArrow(run, "set_key long, members array<long>")
 
 
-def short_lists(nodes: DataFrame, need: int = NEED, percent: int = PERCENT) -> DataFrame:
-    """(x, key): each node's shortest inverted lists, those that candidates must come from.
+def sharing_nodes(nodes: DataFrame, need: int = NEED, percent: int = PERCENT) -> DataFrame:
+    """(set_key) of the nodes whose sketch shares enough shingles with other nodes to link at all."""
+    postings = nodes.select("set_key", "n_shingles", F.explode("sketch").alias("x"))
+    common = postings.groupBy("x").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") > 1)
+    required = F.least(F.lit(need), F.ceil(F.first("n_shingles") * percent / 100))
+    return (
+        postings.join(common, "x").groupBy("set_key")
+        .agg(F.count(F.lit(1)).alias("shared"), required.alias("required"))
+        .where("shared >= required").select("set_key")
+    )
+
 
-    Lists with one member count as the shortest; a node with fewer than its
-    required number of shared lists can link with nothing.
+def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(x, key, n, place, typical): each node's shorter inverted lists, where every partner must appear.
+
+    Lists with one member count as the shortest; a node with fewer shared lists
+    than its required overlap can link with nothing.  ``place`` is the list's
+    position in the node's order, from 1.  ``typical`` is the share
+    of the node's shingles that other nodes have too.
     """
-    postings = nodes.select("key", "n", F.size("sketch").alias("listed"), F.explode("sketch").alias("x"))
+    n = F.size("members")
+    postings = sets.select(
+        F.col("set_key").alias("key"), n.alias("n"), F.ceil(n * percent / 100).cast("int").alias("required"),
+        F.explode("members").alias("x"),
+    )
     lengths = postings.groupBy("x").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") > 1)
     own = Window.partitionBy("key")
-    required = F.least(F.lit(need), F.ceil(F.col("n") * percent / 100)).cast("int")
     return (
         postings.join(lengths, "x")
         .withColumn("shared", F.count(F.lit(1)).over(own))
-        .withColumn("place", F.row_number().over(own.orderBy("length", "x")) + F.col("listed") - F.col("shared"))
-        .where((F.col("shared") >= required) & (F.col("place") <= F.col("listed") - required + 1))
-        .select("x", "key")
+        .where("shared >= required")
+        .withColumn("place", F.row_number().over(own.orderBy("length", "x")) + F.col("n") - F.col("shared"))
+        .where(F.col("place") <= F.col("n") - F.col("required") + 1)
+        .select("x", "key", "n", "place", (F.col("shared") / F.col("n")).alias("typical"))
     )
 
 
+def within_reach(n1: F.Column, place1: F.Column, n2: F.Column, place2: F.Column, percent: int = PERCENT) -> F.Column:
+    """Whether two nodes whose first common list has these places can still overlap enough.
+
+    All further common lists come later in both orders.  For a later common
+    list the test may fail, but then the pair's first one decides.
+    """
+    most = F.least(n1 - place1, n2 - place2) + 1
+    return most * (100 + percent) >= (n1 + n2) * percent
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
     first = sets.select(F.col("set_key").alias("a"), F.col("members").alias("of_a"))
@@ -127,16 +159,19 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
 
 
 def _first_pairs(lists: DataFrame) -> DataFrame:
-    """Each list member with the list's smallest member."""
-    heads = lists.groupBy("x").agg(F.min("key").alias("b"))
-    return lists.join(heads, "x").where(F.col("key") != F.col("b")).select(F.col("key").alias("a"), "b").distinct()
+    """Each list member with the list's most typical member."""
+    heads = lists.groupBy("x").agg(F.max_by("key", F.struct("typical", "key")).alias("b"))
+    return lists.join(heads, "x").where(F.col("key") != F.col("b")).select(
+        F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")
+    ).distinct()
 
 
-def _other_pairs(lists: DataFrame, roots: DataFrame) -> DataFrame:
+def _other_pairs(lists: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs of list members that are still in different components.
 
     Members outside a list's most frequent component are paired with the
-    others; two members of that component need no comparison.
+    others; two members of that component need no comparison.  A pair that its
+    places rule out is not formed.
     """
     placed = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     main = (
@@ -145,11 +180,14 @@ def _other_pairs(lists: DataFrame, roots: DataFrame) -> DataFrame:
         .where(F.col("parts") > 1).select("x", "main")
     )
     open_lists = placed.join(main, "x")
-    few = open_lists.where(F.col("root") != F.col("main")).select("x", F.col("key").alias("k1"), F.col("root").alias("r1"))
-    rest = open_lists.select("x", F.col("key").alias("k2"), F.col("root").alias("r2"), "main")
+    few = open_lists.where(F.col("root") != F.col("main")).select(
+        "x", F.col("key").alias("k1"), F.col("root").alias("r1"), F.col("n").alias("n1"), F.col("place").alias("p1")
+    )
+    rest = open_lists.select("x", F.col("key").alias("k2"), F.col("root").alias("r2"), F.col("n").alias("n2"), F.col("place").alias("p2"), "main")
     return (
         few.join(rest, "x")
         .where((F.col("r1") != F.col("r2")) & ((F.col("r2") == F.col("main")) | (F.col("k1") < F.col("k2"))))
+        .where(within_reach(F.col("n1"), F.col("p1"), F.col("n2"), F.col("p2"), percent))
         .select(F.greatest("k1", "k2").alias("a"), F.least("k1", "k2").alias("b")).distinct()
     )
 
@@ -164,19 +202,19 @@ def ngram_groups(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, p
     a null doc_id never names a component unless it has no other member.
     """
     signed = stored(spark, signatures(docs, shingle), "shingles")
-    nodes = signed.where("set_key is not null").groupBy(F.col("set_key").alias("key")).agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
+    nodes = signed.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
-    lists = stored(spark, short_lists(nodes, percent=percent), "lists")
-    wanted = stored(spark, lists.select(F.col("key").alias("set_key")).distinct(), "candidates")
+    wanted = stored(spark, sharing_nodes(nodes, percent=percent), "candidates")
     ids = by_keys(signed.select("doc_id", "set_key"), wanted, "set_key", "left_semi")
     ids = stored(spark, ids.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "readers")
     texts = by_keys(docs.select("doc_id", "text"), ids, "doc_id", "left_semi")
     sets = stored(spark, by_keys(whole_sets(texts, shingle), wanted, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
+    lists = stored(spark, short_lists(sets, percent), "lists")
 
     near = stored(spark, linked(_first_pairs(lists), sets, percent), "links")
     roots = components(spark, near)
-    rest = linked(_other_pairs(lists, roots), sets, percent)
+    rest = linked(_other_pairs(lists, roots, percent), sets, percent)
     roots = components(spark, roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(rest))
 
     least = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("copy_id"))
