@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .ngram_join import ngram_groups
+from .quality import fit_quality, score_quality
+from .sampling import fold
+from .toxicity import fit_toxicity, score_toxicity
 
 
 def ngram_jaccard_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_groups(spark, read_table(spark, base_dir, "documents"))
+
+
+def _judged(scored: DataFrame, held_out) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold of five is held out from fitting."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = fit_toxicity(docs, read_table(spark, base_dir, "labels"), ~held_out)
+    return _judged(score_toxicity(docs, model), held_out)
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document; one fold of three is held out from fitting."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = fit_quality(docs, read_table(spark, base_dir, "labels"), ~held_out)
+    return _judged(score_quality(docs, model), held_out)

@@ -29,7 +29,7 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def by_keys(df: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
-    """Semi or anti join with a stored one-column key list.
+    """Join with a stored list of keys, which may carry a small value each.
 
     The list is counted first; a short one is broadcast, so ``df`` is not
     shuffled, and a longer one takes part in an ordinary shuffled join.

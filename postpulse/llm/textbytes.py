@@ -66,11 +66,16 @@ def row_chunks(offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
         row = end
 
 
+def in_word(raw: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words."""
+    member = np.ones(256, bool)
+    member[list(SEPARATORS)] = False
+    return member[raw]
+
+
 def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word of the rows that ``offsets`` delimit."""
-    inside = np.ones(256, bool)
-    inside[list(SEPARATORS)] = False
-    inside = inside[raw]
+    inside = in_word(raw)
     before = np.empty(len(raw) + 1, bool)
     before[0] = False
     before[1:] = inside
