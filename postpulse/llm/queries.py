@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .bpe import decode_ids, encode_texts, read_definition
 from .ngram_join import ngram_groups
 from .quality import fit_quality, score_quality
 from .sampling import fold
@@ -35,3 +36,16 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     model = fit_quality(docs, read_table(spark, base_dir, "labels"), ~held_out)
     return _judged(score_quality(docs, model), held_out)
+
+
+def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    definition = read_definition("byte_bpe_50k.json")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    ids = encode_texts(docs, definition).select("doc_id", "ids")
+    return decode_ids(ids, definition).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
