@@ -9,7 +9,9 @@ from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts, read_definition
 from .ngram_join import ngram_groups
 from .quality import fit_quality, score_quality
+from .ring import shard_documents
 from .sampling import fold
+from .secrets import KINDS, find_secrets, spans_text
 from .toxicity import fit_toxicity, score_toxicity
 
 
@@ -49,3 +51,25 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def ring_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place among 16 shards of nearly equal bytes."""
+    placed = shard_documents(read_table(spark, base_dir, "documents"), 16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    found = read_table(spark, base_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("spans"))
+    known = F.filter("spans", lambda x: x["kind"] < 3)
+
+    def count(kind: int):
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select(
+        "doc_id", count(0), count(1), count(2),
+        F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
+    )
