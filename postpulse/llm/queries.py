@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts, read_definition
+from .mixing import mixed_words
 from .ngram_join import ngram_groups
 from .quality import fit_quality, score_quality
 from .ring import shard_documents
 from .sampling import fold
 from .secrets import KINDS, find_secrets, spans_text
+from .top_inner import top_inner_products
 from .toxicity import fit_toxicity, score_toxicity
 
 
@@ -73,3 +75,14 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", count(0), count(1), count(2),
         F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of the sources at weights 3, 1, 2 takes of every document."""
+    mixed = mixed_words(read_table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
+
+
+def top_inner_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_inner_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
