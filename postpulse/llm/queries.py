@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts, read_definition
+from .lattice import near_vectors
 from .mixing import mixed_words
 from .ngram_join import ngram_groups
 from .quality import fit_quality, score_quality
@@ -86,3 +87,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_inner_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return top_inner_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def lattice_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate groups of the embeddings of each label, at cosine 0.93."""
+    return near_vectors(spark, read_table(spark, base_dir, "embeddings"))
