@@ -226,3 +226,18 @@ def ngram_groups(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, p
         .join(least.join(groups, "set_key", "left"), "set_key", "left")
         .select("doc_id", "n_shingles", F.coalesce("group_id", "copy_id", "doc_id").alias("component_id"))
     )
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group of linked ones, that of the smallest doc_id.
+
+    Documents without words or without doc_id all stay.  Rows that repeat a
+    doc_id are judged together, and equal texts among them stay once.
+    """
+    rows = ngram_groups(spark, docs, shingle, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.col("component_id") != F.col("doc_id")).alias("copy")
+    )
+    special = stored(spark, rows.where("copy or rows > 1"), "copies")
+    single = by_keys(docs, special.select("doc_id"), "doc_id", "left_anti")
+    repeated = by_keys(docs, special.where("not copy").select("doc_id"), "doc_id", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

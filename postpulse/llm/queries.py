@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_dir
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts, read_definition
+from .id_files import read_id_files, write_id_files
 from .lattice import near_vectors
 from .mixing import mixed_words
 from .ngram_join import ngram_groups
@@ -92,3 +94,10 @@ def top_inner_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def lattice_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the embeddings of each label, at cosine 0.93."""
     return near_vectors(spark, read_table(spark, base_dir, "embeddings"))
+
+
+def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token ids, written to compressed files and read back."""
+    path = scratch_dir(spark, "token-ids")
+    write_id_files(read_table(spark, base_dir, "documents"), read_definition("word_bpe_49k.json"), 2, path)
+    return read_id_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -28,7 +28,7 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def by_keys(df: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
+def by_keys(df: DataFrame, keys: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join with a stored list of keys, which may carry a small value each.
 
     The list is counted first; a short one is broadcast, so ``df`` is not
