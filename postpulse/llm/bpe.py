@@ -49,23 +49,13 @@ def merge(symbols: list[int], pairs: dict[int, int]) -> list[int]:
     if count < 2:
         return symbols
     size = 1 << (count - 2).bit_length()
-    tree = [_NONE] * (2 * size)
-    for i in range(count - 1):
-        tree[size + i] = pairs.get(symbols[i] << _BITS | symbols[i + 1], _NONE)
+    rank = pairs.get
+    tree = [_NONE] * size + [rank(a << _BITS | b, _NONE) for a, b in zip(symbols, symbols[1:], strict=False)]
+    tree += [_NONE] * (2 * size - len(tree))
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
+        left, right = tree[2 * i], tree[2 * i + 1]
+        tree[i] = left if left < right else right
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-
-    def put(at: int, value: int) -> None:
-        at += size
-        tree[at] = value
-        while at > 1:
-            at >>= 1
-            low = min(tree[2 * at], tree[2 * at + 1])
-            if tree[at] == low:
-                break
-            tree[at] = low
-
     while (lowest := tree[1]) != _NONE:
         at = 1
         while at < size:
@@ -74,18 +64,29 @@ def merge(symbols: list[int], pairs: dict[int, int]) -> list[int]:
                 at += 1
         at -= size
         gone = after[at]
-        symbols[at] = lowest & ((1 << _BITS) - 1)
+        symbols[at] = merged = lowest & ((1 << _BITS) - 1)
         symbols[gone] = -1
         follower = after[at] = after[gone]
-        if gone < count - 1:
-            put(gone, _NONE)
+        changed = [at + size]
         if follower < count:
             before[follower] = at
-            put(at, pairs.get(symbols[at] << _BITS | symbols[follower], _NONE))
+            tree[at + size] = rank(merged << _BITS | symbols[follower], _NONE)
+            tree[gone + size] = _NONE
+            changed.append(gone + size)
         else:
-            put(at, _NONE)
-        if (previous := before[at]) >= 0:
-            put(previous, pairs.get(symbols[previous] << _BITS | symbols[at], _NONE))
+            tree[at + size] = _NONE
+        previous = before[at]
+        if previous >= 0:
+            tree[previous + size] = rank(symbols[previous] << _BITS | merged, _NONE)
+            changed.append(previous + size)
+        for node in changed:
+            while node > 1:
+                node >>= 1
+                left, right = tree[2 * node], tree[2 * node + 1]
+                low = left if left < right else right
+                if tree[node] == low:
+                    break
+                tree[node] = low
     return [s for s in symbols if s >= 0]
 
 
