@@ -10,9 +10,6 @@ from ..functions.lexicon import Lexicon
 from .columns import compute_once
 from .posts import LOWER_TEXT, with_lower_text
 
-# Lexicons are configuration; larger tables are refused rather than collected.
-MAX_LEXICON_TERMS = 20000
-
 
 def lexicon_problems(lexicons: DataFrame) -> DataFrame:
     """One row per term and problem: empty, comma, not_lower, duplicate.
@@ -35,12 +32,13 @@ def lexicon_problems(lexicons: DataFrame) -> DataFrame:
     )
 
 
-def valid_lexicons(lexicons: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> list[Lexicon]:
-    """Lexicons without any problem, read in position order (size-checked)."""
+def valid_lexicons(lexicons: DataFrame) -> list[Lexicon]:
+    """Lexicons without any problem, read in position order.
+
+    Lexicons are configuration: their size does not grow with the posts.
+    """
     bad = lexicon_problems(lexicons).select("lexicon").distinct()
     good = lexicons.join(bad, "lexicon", "left_anti").select("lexicon", "category", "position", "term").distinct()
-    if good.limit(max_terms + 1).count() > max_terms:
-        raise ValueError(f"lexicon table has more than {max_terms} terms; refusing to compile it")
     by_name: dict[str, dict[str, list[tuple[int, str]]]] = {}
     for r in good.collect():
         by_name.setdefault(r.lexicon, {"intent": [], "topic": []}).setdefault(r.category, []).append(

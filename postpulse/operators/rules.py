@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 from ..functions import tokens as T
 from .columns import compute_once
 
-# Upper bound on the term rows compiled into expressions.  Rule tables are
-# configuration; a table above this bound is refused rather than collected.
-MAX_RULE_TERMS = 5000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -56,15 +52,13 @@ JOB_RULES = (
 )
 
 
-def rules_from_table(rules: DataFrame, max_terms: int = MAX_RULE_TERMS) -> list[Rule]:
+def rules_from_table(rules: DataFrame) -> list[Rule]:
     """Read a (tag, lang, exclude_retweets, group_no, term) table into rules.
 
+    Rule tables are configuration: their size does not grow with the posts.
     Terms are normalised by Spark with the same expression used on texts.
     A rule's language is its non-null language, if any row sets one.
     """
-    n = rules.limit(max_terms + 1).count()
-    if n > max_terms:
-        raise ValueError(f"rule table has more than {max_terms} terms; refusing to compile it")
     rows = (
         rules.select("tag", "lang", "exclude_retweets", "group_no", T.term_key(F.col("term")).alias("key"))
         .collect()

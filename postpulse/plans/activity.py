@@ -119,15 +119,19 @@ def top_authors(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 
 def author_bursts(spark: SparkSession, base_dir: str, gap_minutes: int = 10) -> DataFrame:
-    """Sessions of each author's posts split by gaps of ``gap_minutes`` or more."""
-    e = feed_timed(spark, base_dir).select("author_id", "createddatetimeutc")
-    s = sequence.sessionize(e, "author_id", "createddatetimeutc", gap_minutes * 60)
-    return s.select(
-        "author_id",
-        "session_start",
-        (F.col("last_event") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.col("rows").alias("posts"),
+    """Sessions of each author's posts split by gaps of ``gap_minutes`` or more.
+
+    Posts of one author and time are counted first.  A session window merges
+    events that are exactly its gap apart, so the gap is a microsecond shorter.
+    """
+    times = feed_timed(spark, base_dir).groupBy("author_id", "createddatetimeutc").agg(F.count(F.lit(1)).alias("posts"))
+    gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
+    sessions = times.groupBy("author_id", F.session_window("createddatetimeutc", gap)).agg(
+        F.min("createddatetimeutc").alias("session_start"), F.max("createddatetimeutc").alias("last_event"),
+        F.sum("posts").alias("posts"),
     )
+    end = F.col("last_event") + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    return sessions.select("author_id", "session_start", end.alias("session_end"), "posts")
 
 
 def repeated_texts(spark: SparkSession, base_dir: str, min_authors: int = 3) -> DataFrame:
@@ -156,7 +160,7 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
         p.groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
             F.min("timestamp").alias("first_arrival"),
             F.max("timestamp").alias("last_arrival"),
             F.array_sort(F.collect_set("topic")).alias("topics"),

@@ -180,7 +180,7 @@ def entity_offset_check(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     u16 = F.encode("text", "UTF-16BE")
     u16_ok = in_range & (end * 2 <= F.octet_length(u16)) & (
-        F.decode(u16.substr(start * 2 + 1, (end - start) * 2), "UTF-16BE") == want
+        u16.substr(start * 2 + 1, (end - start) * 2) == F.encode(want, "UTF-16BE")
     )
     bad = e.where(~F.coalesce(cp_ok, F.lit(False)))
     return bad.groupBy("id", "start", "end", "tag").agg(

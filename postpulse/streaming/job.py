@@ -20,6 +20,7 @@ never writes its rows twice.  When any query stops, the job stops the rest.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -47,6 +48,10 @@ class JobConfig:
     lexicon: Lexicon = JOB_LEXICON
     trigger: dict = field(default_factory=lambda: {"processingTime": "5 seconds"})
     query_prefix: str = "postpulse"
+    #: Part of every default sink's path.  By default it follows from the
+    #: checkpoint folder: a resumed run keeps its name, and a new checkpoint,
+    #: whose batch ids start again, never replaces stored batches.
+    run_name: str | None = None
 
 
 def enriched_stream(records: DataFrame, lexicon: Lexicon = JOB_LEXICON, keep: Sequence[str] = META,
@@ -90,6 +95,7 @@ def start_post_analytics(
     with a JDBC sink).  Returns the started queries by output name.
     """
     cfg = config or JobConfig()
+    run_name = cfg.run_name or f"{zlib.crc32(checkpoint_root.rstrip('/').encode()):08x}"
     enriched, rejects = enriched_stream(records, cfg.lexicon, keep=keep, reject_keep=reject_keep)
     base = enriched.select(*posts.ENRICHED_COLUMNS)
     frames: dict[str, tuple[DataFrame, str]] = {
@@ -112,15 +118,15 @@ def start_post_analytics(
             outputs = [o for o in outputs if o not in ("posts", "rejects")]
             classified = posts.classify(posts.decode_records(records, keep=keep))
             sink = posts_and_rejects_sink(
-                sinks.get("posts") or parquet_batch_sink(f"{out_root}/posts"),
-                sinks.get("rejects") or parquet_batch_sink(f"{out_root}/rejects"),
+                sinks.get("posts") or parquet_batch_sink(f"{out_root}/posts", run_name),
+                sinks.get("rejects") or parquet_batch_sink(f"{out_root}/rejects", run_name),
                 cfg.lexicon, keep, reject_keep,
             )
             started["records"] = _start(classified, f"{cfg.query_prefix}_records", sink,
                                         f"{checkpoint_root}/records", cfg.trigger, "append")
         for name in outputs:
             df, mode = frames[name]
-            sink = sinks.get(name) or parquet_batch_sink(f"{out_root}/{name}")
+            sink = sinks.get(name) or parquet_batch_sink(f"{out_root}/{name}", run_name)
             started[name] = _start(df, f"{cfg.query_prefix}_{name}", sink, f"{checkpoint_root}/{name}", cfg.trigger, mode)
         if late_output:
             win = _seconds(cfg.window)
@@ -194,9 +200,13 @@ def run_to_completion(queries: dict[str, StreamingQuery], poll_seconds: float =
 
 
 def await_any_then_stop(spark, queries: dict[str, StreamingQuery]) -> None:
-    """Block until any query ends, then stop them all (long-running mode)."""
+    """Block until any of ``queries`` ends, then stop them all (long-running mode).
+
+    Other queries of the session do not count.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while queries and all(q.isActive for q in queries.values()):
+            next(iter(queries.values())).awaitTermination(1)
     finally:
         stop_all(queries.values())
 

@@ -51,7 +51,7 @@ def jdbc_batch_sink(url: str, table: str, properties: dict[str, str], mode: str
     with at most ``max_connections`` concurrent connections."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        writer = df.write.option("numPartitions", str(max_connections))
+        writer = df.repartition(max_connections).write.option("numPartitions", str(max_connections))
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(url=url, table=table, mode=mode, properties=properties)
