@@ -1,4 +1,4 @@
-"""Ordered scans that survive skew: consecutive gaps and gap-based sessions.
+"""Ordered scans that survive skew: gaps between consecutive rows.
 
 A window function partitioned by author (or unpartitioned, for a global
 order) puts a whole author, or the whole table, into one task.  Instead the
@@ -116,107 +116,3 @@ def consecutive_gaps(
 
 
 # ----------------------------------------------------------------------- sessions
-
-
-def sessionize(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    gap_seconds: float,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Gap-based sessions per key: a row less than ``gap_seconds`` after the
-    previous row of the same key joins its session; a gap of ``gap_seconds``
-    or more starts a new one.
-
-    Returns ``key, session_start, last_event, rows``; rows with a null key or
-    time are ignored.
-    """
-    base = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
-        F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_us")
-    )
-    sorted_df = _sorted(base, ["_k", "_us"], num_partitions)
-    gap_us = int(round(gap_seconds * 1_000_000))
-    schema = "_k string, start_us bigint, last_us bigint, rows bigint, edge int"
-
-    def scan(batches):
-        open_sess = None  # [key, start, last, rows]
-        emitted_any = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            k = pdf["_k"].to_numpy(dtype=object)
-            us = pdf["_us"].to_numpy()
-            prev_k = pd.Series(k).shift(1).to_numpy(dtype=object)
-            prev_us = pd.Series(us).shift(1).to_numpy()
-            if open_sess is not None:
-                prev_k[0] = open_sess[0]
-                prev_us[0] = open_sess[2]
-            new = (prev_k != k) | pd.isna(prev_us) | ((us - prev_us) >= gap_us)
-            if open_sess is None:
-                new[0] = True
-            sid = new.cumsum()
-            g = pd.DataFrame({"_k": k, "us": us, "sid": sid}).groupby("sid", sort=True)
-            agg = g.agg(_k=("_k", "first"), start_us=("us", "min"), last_us=("us", "max"), rows=("us", "size"))
-            agg = agg.reset_index(drop=True)
-            if open_sess is not None and not new[0]:
-                # The batch's first group continues the open session.
-                agg.loc[0, "start_us"] = open_sess[1]
-                agg.loc[0, "rows"] = agg.loc[0, "rows"] + open_sess[3]
-            elif open_sess is not None:
-                done = pd.DataFrame([{"_k": open_sess[0], "start_us": open_sess[1], "last_us": open_sess[2],
-                                      "rows": open_sess[3], "edge": 1 if not emitted_any else 0}])
-                emitted_any = True
-                yield done
-            last = agg.iloc[-1]
-            open_sess = [last["_k"], int(last["start_us"]), int(last["last_us"]), int(last["rows"])]
-            closed = agg.iloc[:-1].copy()
-            if not closed.empty:
-                closed["edge"] = 0
-                if not emitted_any:
-                    closed.iloc[0, closed.columns.get_loc("edge")] = 1
-                emitted_any = True
-                yield closed[["_k", "start_us", "last_us", "rows", "edge"]]
-        if open_sess is not None:
-            # Last session of the partition: edge 2 (or 3 when also the first).
-            yield pd.DataFrame([{"_k": open_sess[0], "start_us": open_sess[1], "last_us": open_sess[2],
-                                 "rows": open_sess[3], "edge": 2 if emitted_any else 3}])
-
-    checkpoint_root(df.sparkSession)
-    pieces = sorted_df.mapInPandas(scan, schema).checkpoint()
-    inside = pieces.where(F.col("edge") == 0).select("_k", "start_us", "last_us", "rows")
-    edges = pieces.where(F.col("edge") != 0)
-    # Merge edge pieces of one session that a partition boundary split: a
-    # partition's last piece (edge 2 or 3) continues into the next partition's
-    # first piece (edge 1 or 3) when the key is the same and the gap is short.
-    w = Window.orderBy("_k", "start_us")
-    flagged = edges.select(
-        "*",
-        F.lag("_k").over(w).alias("_pk"),
-        F.lag("last_us").over(w).alias("_plast"),
-        F.lag("edge").over(w).alias("_pedge"),
-    )
-    joins_prev = (
-        (F.col("_pk") == F.col("_k"))
-        & F.col("_pedge").isin(2, 3)
-        & F.col("edge").isin(1, 3)
-        & ((F.col("start_us") - F.col("_plast")) < gap_us)
-    )
-    grouped = flagged.select(
-        "*", F.sum(F.when(F.coalesce(joins_prev, F.lit(False)), 0).otherwise(1)).over(
-            w.rowsBetween(Window.unboundedPreceding, 0)
-        ).alias("_grp")
-    )
-    merged = grouped.groupBy("_grp").agg(
-        F.first("_k").alias("_k"),
-        F.min("start_us").alias("start_us"),
-        F.max("last_us").alias("last_us"),
-        F.sum("rows").alias("rows"),
-    ).drop("_grp")
-    sessions = inside.unionByName(merged)
-    return sessions.select(
-        F.col("_k").alias(key),
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("last_us").alias("last_event"),
-        F.col("rows").cast("bigint").alias("rows"),
-    )

@@ -56,26 +56,6 @@ def test_author_bursts_match_brute_force(spark, sf001, posts):
     assert got == want
 
 
-def test_sessionize_splits_hot_key_across_partitions(spark):
-    # One key holds most rows, in bursts; many partitions force boundary stitching.
-    rng = random.Random(7)
-    rows, t = [], dt.datetime(2026, 3, 2)
-    for _ in range(3000):
-        t += dt.timedelta(seconds=rng.choice([5, 30, 599, 600, 601, 3600]))
-        rows.append(("hot" if rng.random() < 0.8 else rng.choice("abc"), t))
-    rows.append((None, t))
-    df = spark.createDataFrame(rows, "k string, t timestamp")
-    got = sorted(
-        (r.k, r.session_start, r.last_event + dt.timedelta(minutes=10), r.rows)
-        for r in sequence.sessionize(df, "k", "t", 600, num_partitions=13).collect()
-    )
-    events = collections.defaultdict(list)
-    for k, ts in rows:
-        if k is not None:
-            events[k].append(ts)
-    assert got == _sessions(events, dt.timedelta(minutes=10))
-
-
 def test_consecutive_gaps_match_brute_force(spark):
     rng = random.Random(3)
     rows, t = [], dt.datetime(2026, 3, 2)
