@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,9 +23,9 @@ from .pieces import encode_column
 from .textbytes import row_chunks, string_buffer
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: Words whose ids each Python worker keeps.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 _NONE = 1 << 62
 _BITS = 20
 
@@ -111,36 +112,32 @@ class Codec:
         self.split = regex.compile(SPLIT)
         marks = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.marks = regex.compile(f"({'|'.join(marks)})") if marks else None
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def word(self, word: str) -> list[int]:
+    def word(self, word: str) -> bytes:
+        """The ids of one word as 32-bit numbers; bytes take a fraction of a list's memory."""
         ids = self.known.get(word)
         if ids is None:
-            ids = merge([self.first[b] for b in word.encode()], self.pairs)
+            ids = array("i", merge([self.first[b] for b in word.encode()], self.pairs)).tobytes()
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
             if len(word) < 100:
                 self.known[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> bytes:
+        parts: list[bytes] = []
         for part in self.marks.split(text) if self.marks and self.marks.search(text) else (text,):
             if part in self.special:
-                ids.append(self.special[part])
+                parts.append(array("i", [self.special[part]]).tobytes())
             else:
-                for word in self.split.findall(part):
-                    ids += self.word(word)
-        return ids
+                parts += map(self.word, self.split.findall(part))
+        return b"".join(parts)
 
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[int] = []
-        sizes = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            own = self.encode(text)
-            sizes[i] = len(own)
-            ids += own
-        return np.array(ids, np.int32), sizes
+        found = list(map(self.encode, texts))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.int32), sizes
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are no valid UTF-8 become U+FFFD."""
