@@ -25,7 +25,7 @@ from .textbytes import row_chunks, string_buffer
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BATCH_BYTES = 8 << 20
 #: Words whose ids each Python worker keeps.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 _NONE = 1 << 62
 _BITS = 20
 
