@@ -4,6 +4,7 @@ Merging a word keeps a segment tree over the ranks of its adjacent pairs.  The
 root holds the lowest rank, descending to the left finds its leftmost pair, and
 a merge updates three leaves and the nodes above them.  A word of n bytes thus
 takes O(n log n) steps, also where a text is one word of a million characters.
+Short words keep their trees in one numpy table and take each step together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BATCH_BYTES = 8 << 20
 #: Words whose ids each Python worker keeps.
 KNOWN_WORDS = 600_000
+#: Words of more bytes than this are merged one at a time.
+SHORT_WORD = 65
+#: Pieces of text that are split and merged together.
+PIECES = 50_000
 _NONE = 1 << 62
 _BITS = 20
 
@@ -91,6 +96,62 @@ def merge(symbols: list[int], pairs: dict[int, int]) -> list[int]:
     return [s for s in symbols if s >= 0]
 
 
+class PairTable:
+    """The pairs that ``merge`` takes, as sorted arrays for many lookups at once."""
+
+    def __init__(self, pairs: dict[int, int]):
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], _NONE)
+        self.values = np.append(np.fromiter(pairs.values(), np.int64, len(pairs))[order], _NONE)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``rank << 20 | merged`` of each pair; no symbol (-1) is part of a pair."""
+        wanted = left << _BITS | right
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.values[at], _NONE)
+
+
+def merge_together(symbols: np.ndarray, table: PairTable) -> np.ndarray:
+    """``merge`` for every row of ``symbols``, which end in at least one -1; merged places become -1.
+
+    The number of columns is a power of two, the leaves of a row's tree, plus 2.
+    """
+    size = symbols.shape[1] - 2
+    tree = np.full((len(symbols), 2 * size), _NONE)
+    tree[:, size:] = table.ranks(symbols[:, :size], symbols[:, 1 : size + 1])
+    level = size
+    while level > 1:
+        tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+        level //= 2
+    after = np.tile(np.arange(1, size + 3), (len(symbols), 1))
+    before = after - 2
+    rows = np.arange(len(symbols))
+    while len(rows := rows[tree[rows, 1] != _NONE]):
+        lowest, at = tree[rows, 1], np.ones(len(rows), np.int64)
+        while at[0] < size:
+            at *= 2
+            at += tree[rows, at] != lowest
+        at -= size
+        gone, previous = after[rows, at], before[rows, at]
+        follower = after[rows, gone]
+        merged = lowest & ((1 << _BITS) - 1)
+        symbols[rows, at], symbols[rows, gone] = merged, -1
+        after[rows, at], before[rows, follower] = follower, at
+        # The last symbol has no leaf and the first no pair before it: their
+        # updates go to leaves that are empty in that case.
+        empty = np.where(gone < size, gone, at)
+        tree[rows, empty + size] = _NONE
+        tree[rows, at + size] = table.ranks(merged, symbols[rows, follower])
+        lead = np.where(previous < 0, empty, previous)
+        tree[rows, lead + size] = np.where(previous < 0, _NONE, table.ranks(symbols[rows, previous], merged))
+        nodes = np.stack([at, empty, lead]) + size
+        while nodes[0, 0] > 1:
+            nodes >>= 1
+            tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+    return symbols
+
+
 class Codec:
     """One byte-level BPE vocabulary."""
 
@@ -112,30 +173,55 @@ class Codec:
         self.split = regex.compile(SPLIT)
         marks = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.marks = regex.compile(f"({'|'.join(marks)})") if marks else None
+        self.table, self.first_ids = PairTable(self.pairs), np.array(self.first)
+        # Ids as 32-bit numbers: bytes take a fraction of a list's memory.
         self.known: dict[str, bytes] = {}
 
-    def word(self, word: str) -> bytes:
-        """The ids of one word as 32-bit numbers; bytes take a fraction of a list's memory."""
-        ids = self.known.get(word)
-        if ids is None:
-            ids = array("i", merge([self.first[b] for b in word.encode()], self.pairs)).tobytes()
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            if len(word) < 100:
-                self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        parts: list[bytes] = []
-        for part in self.marks.split(text) if self.marks and self.marks.search(text) else (text,):
-            if part in self.special:
-                parts.append(array("i", [self.special[part]]).tobytes())
+    def words(self, text: str) -> list[str]:
+        """The words and special tokens of a text."""
+        if not (self.marks and self.marks.search(text)):
+            return self.split.findall(text)
+        parts = self.marks.split(text)
+        return [w for part in parts for w in ([part] if part in self.special else self.split.findall(part))]
+
+    def merged(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word."""
+        found, groups = {}, {}
+        for word in words:
+            raw = word.encode()
+            if word in self.special:
+                found[word] = array("i", [self.special[word]]).tobytes()
+            elif len(raw) > SHORT_WORD:
+                found[word] = array("i", merge([self.first[b] for b in raw], self.pairs)).tobytes()
             else:
-                parts += map(self.word, self.split.findall(part))
-        return b"".join(parts)
+                groups.setdefault(1 << max(len(raw) - 2, 0).bit_length(), []).append((word, raw))
+        for size, group in groups.items():
+            lengths = np.fromiter((len(raw) for _, raw in group), np.int64, len(group))
+            symbols = np.full((len(group), size + 2), -1)
+            symbols[np.arange(size + 2) < lengths[:, None]] = self.first_ids[np.frombuffer(b"".join(r for _, r in group), np.uint8)]
+            symbols = merge_together(symbols, self.table)
+            ids = symbols[symbols >= 0].astype(np.int32).tobytes()
+            ends = np.cumsum((symbols >= 0).sum(1) * 4).tolist()
+            found.update((word, ids[lo:hi]) for (word, _), lo, hi in zip(group, [0, *ends], ends, strict=False))
+        return found
 
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = list(map(self.encode, texts))
+        """(ids of all texts, number of ids of each)."""
+        found: list[bytes] = []
+        for at in range(0, len(texts), PIECES):
+            some = texts[at : at + PIECES]
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            # A text that equals a known word is that one word.
+            split = {t: self.words(t) for t in some if t not in self.known}
+            new = self.merged(list({w for words in split.values() for w in words if w not in self.known}))
+            long = {w: new.pop(w) for w in list(new) if len(w) >= 100}
+            self.known.update(new)
+            for text in some:
+                ids = self.known.get(text)
+                if ids is None:
+                    ids = b"".join([long[w] if w in long else self.known[w] for w in split[text]])
+                found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), np.int32), sizes
 

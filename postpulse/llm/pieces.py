@@ -18,11 +18,14 @@ from .textbytes import string_buffer
 
 def cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Start bytes of all pieces, with the end of the last row."""
-    solid = (raw > 0x20) & (raw < 0x7F)
+    first, part = offsets[0], raw[offsets[0] : offsets[-1]]
+    solid = (part > 0x20) & (part < 0x7F)
     # Two-byte characters from U+00C0 on hold no white space.
-    solid[1:] |= (raw[1:] >= 0x80) & (raw[:-1] >= 0xC3) & (raw[:-1] <= 0xDF)
-    here = np.flatnonzero((raw[1:] == 0x20) & solid[:-1]) + 1
-    return np.union1d(here[(here > offsets[0]) & (here < offsets[-1])], offsets)
+    solid[1:] |= (part[1:] >= 0x80) & (part[:-1] >= 0xC3) & (part[:-1] <= 0xDF)
+    start = np.zeros(len(part) + 1, bool)
+    start[1:-1] = (part[1:] == 0x20) & solid[:-1]
+    start[offsets - first] = True
+    return np.flatnonzero(start) + first
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
