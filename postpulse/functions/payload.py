@@ -6,6 +6,10 @@ A record's value is one JSON document of the form
 VARIANT with ``try_parse_json``, which is strict (invalid escapes such as a
 Python-style ``\\x`` sequence, raw control characters or cut-off documents
 give null), and every field is read from that single parse.
+
+The parser stops at the end of the first value.  The text is therefore parsed
+as the first element of an array whose second element is a mark, which is only
+found there if nothing else follows the value.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ POST_FIELDS = ("id", "text", "author_id", "created_at")
 MALFORMED_JSON = "malformed_json"
 MISSING_TEXT = "missing_text"
 
+END_MARK = "end of record"
+
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # ASCII information separators 0x1c-0x1f.
 WS_CLASS = r"[\s\x{1c}-\x{1f}]"
@@ -45,9 +51,15 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"(?U)^{WS_CLASS}*$")
 
 
-def parse_payload(text: Column) -> Column:
-    """Strict JSON parse to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+def parse_marked(text: Column) -> Column:
+    """``[text, mark]`` parsed to VARIANT; null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def unmarked(parsed: Column) -> Column:
+    """The value that ``parse_marked`` read, or null when more text follows it."""
+    alone = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
+    return F.when(alone, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def field(payload: Column, path: str, type_: str = "string") -> Column:

@@ -39,13 +39,24 @@ def drop_keepalives(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("value") > 0)
 
 
+def with_payload(lines: DataFrame) -> DataFrame:
+    """Add ``_payload``: the line as VARIANT, null unless it is one valid JSON value.
+
+    Repeated members are valid JSON and the last one counts; the session's
+    parser setting for them is switched on here.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = compute_once(lines, _marked=P.parse_marked(F.col("value")))
+    return compute_once(parsed, **{PAYLOAD: P.unmarked(F.col("_marked"))}).drop("_marked")
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Parse each non-empty line once and mark why it yields no post, if so.
 
     Adds the VARIANT column ``_payload`` and ``_reason`` (null for posts).
     Null and zero-length values are skipped entirely.
     """
-    parsed = compute_once(drop_keepalives(lines), **{PAYLOAD: P.parse_payload(F.col("value"))})
+    parsed = with_payload(drop_keepalives(lines))
     text = P.data_field(F.col(PAYLOAD), "text")
     return parsed.withColumn(REASON, P.reject_reason(F.col("value"), F.col(PAYLOAD), text))
 

@@ -285,8 +285,8 @@ def keyword_spikes(spark: SparkSession, base_dir: str, min_count: int = 5, facto
 
 def connection_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stream connection: time span, lines, keep-alives, posts, errors, other."""
-    lines = read_table(spark, base_dir, "stream_lines").select("conn_id", "received_at", "value")
-    pl = P.parse_payload(F.col("value"))
+    lines = posts.with_payload(read_table(spark, base_dir, "stream_lines").select("conn_id", "received_at", "value"))
+    pl = F.col(posts.PAYLOAD)
     text = P.data_field(pl, "text")
     is_post = pl.isNotNull() & text.isNotNull()
     is_error = pl.isNotNull() & text.isNull() & F.variant_get(pl, "$.errors", "variant").isNotNull()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import payload as P
 from ..functions.timefmt import event_time as parse_event_time
 from ..operators import counters, posts
+from ..session import scratch_dir
 from ..sources import topics
 from ..sources.tables import read_table
 
@@ -43,9 +44,15 @@ def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_posts(spark, base_dir)
 
 
-def rejected_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-empty records without a usable post, with topic, partition, offset and reason."""
-    return posts.rejected_posts(feed_lines(spark, base_dir, keep=("topic", "partition", "offset")))
+def rejected_posts(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Non-empty records without a usable post, with topic, partition, offset and reason.
+
+    They are written to the Parquet table ``path``, replacing it, and read back.
+    """
+    path = path or scratch_dir(spark, "rejects")
+    rejects = posts.rejected_posts(feed_lines(spark, base_dir, keep=("topic", "partition", "offset")))
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,12 +137,32 @@ def feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counters.line_counts(read_table(spark, base_dir, LINES).select("value"))
 
 
-def collector_publish(spark: SparkSession, base_dir: str, topic: str = "jobposts.raw") -> DataFrame:
-    """Topic records the collector publishes: constant key, each non-empty line unchanged."""
-    records, _ = topics.publish_lines(read_table(spark, base_dir, LINES).select("value"), topic, key=F.lit("tweet"))
-    return records
+def _publish(spark: SparkSession, records: DataFrame, path: str | None, servers: str | None) -> DataFrame:
+    table = topics.write_topic_table(records, path or scratch_dir(spark, "topic"))
+    if servers:
+        topics.write_kafka(table, servers)
+    return table
+
+
+def collector_publish(spark: SparkSession, base_dir: str, topic: str = "jobposts.raw", root: str | None = None,
+                      servers: str | None = None) -> DataFrame:
+    """Topic records the collector publishes: constant key, each non-empty line unchanged.
+
+    The records go to the table ``root/records`` and, when ``servers`` names
+    Kafka brokers, to the topic itself.  ``root/received`` gets their number.
+    """
+    root = root or scratch_dir(spark, "collector")
+    records, received = topics.publish_lines(read_table(spark, base_dir, LINES).select("value"), topic, key=F.lit("tweet"))
+    table = _publish(spark, records, f"{root}/records", servers)
+    received.write.mode("append").parquet(f"{root}/received")
+    return table
+
 
+def enriched_topic_publish(spark: SparkSession, base_dir: str, topic: str = "jobposts.enriched", path: str | None = None,
+                           servers: str | None = None) -> DataFrame:
+    """Enriched posts as topic records keyed by post id (spread over partitions).
 
-def enriched_topic_publish(spark: SparkSession, base_dir: str, topic: str = "jobposts.enriched") -> DataFrame:
-    """Enriched posts as topic records keyed by post id (spread over partitions)."""
-    return topics.enriched_records(feed_enriched(spark, base_dir), topic=topic)
+    The records go to the table ``path`` and, when ``servers`` names Kafka
+    brokers, to the topic itself.
+    """
+    return _publish(spark, topics.enriched_records(feed_enriched(spark, base_dir), topic=topic), path, servers)

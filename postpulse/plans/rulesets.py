@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import rulesets as R
+from ..session import scratch_dir
 from ..sources.tables import read_table
 
 
@@ -62,9 +63,14 @@ def rule_sync_with_status(spark: SparkSession, base_dir: str) -> tuple[DataFrame
     return ordered, status
 
 
-def rule_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sync plan, deletions listed before additions within each set."""
-    return rule_sync_with_status(spark, base_dir)[0]
+def rule_sync(spark: SparkSession, base_dir: str, status_path: str | None = None) -> DataFrame:
+    """The sync plan, deletions listed before additions within each set.
+
+    The status of every rule set is written to the Parquet table ``status_path``.
+    """
+    plan, status = rule_sync_with_status(spark, base_dir)
+    status.write.mode("overwrite").parquet(status_path or scratch_dir(spark, "rule_status"))
+    return plan
 
 
 def orphan_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,6 +87,12 @@ def enriched_records(enriched: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def write_topic_table(records: DataFrame, path: str) -> DataFrame:
+    """Append (key, value, topic) records to a Parquet table shaped like a topic; returns that table."""
+    records.write.mode("append").parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
+
+
 def write_kafka(records: DataFrame, servers: str, checkpoint: str | None = None, **options: str):
     """Send (key, value, topic) records; a stream needs a checkpoint location."""
     if records.isStreaming:

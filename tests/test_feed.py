@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.functions import scoring
-from postpulse.plans import feed
+from postpulse.operators import posts
+from postpulse.plans import feed, rulesets
+from postpulse.sources import topics
 from tests import model
 
 
@@ -197,3 +199,55 @@ def test_payload_fields_match_model(spark, base):
         for r in feed.payload_fields(spark, base).collect()
     )
     assert got == want
+
+
+def test_lines_hold_one_json_value(spark):
+    # Made-up lines: text after the document, repeated members, and values that are no object.
+    post = '{"data":{"id":"1","text":"a"}}'
+    cases = {
+        post: None,
+        post + " \r": None,
+        post + " x": "malformed_json",
+        post + "] x": "malformed_json",
+        post + "," + post: "malformed_json",
+        '{"n":1,"n":2,"data":{"id":"1","text":"a","text":"b"}}': None,
+        "5": "missing_text",
+        "null": "missing_text",
+        "[]": "missing_text",
+        " \t": "missing_text",
+        '{"data":[]}': "malformed_json",
+        '{"data":null}': "missing_text",
+    }
+    lines = spark.createDataFrame([(c,) for c in cases], "value string")
+    assert {r.value: r.reason for r in posts.rejected_posts(lines, keep=()).collect()} == {c: w for c, w in cases.items() if w}
+    assert sorted(r.text for r in posts.parse_posts(lines).collect()) == ["a", "a", "b"]
+
+
+def test_kafka_reader_options():
+    class Reader(dict):
+        def format(self, name):
+            self["format"] = name
+            return self
+
+        def option(self, name, value):
+            self[name] = value
+            return self
+
+        def load(self):
+            return dict(self)
+
+    class Session:
+        read, readStream = Reader(), Reader()
+
+    common = {"format": "kafka", "kafka.bootstrap.servers": "host:1", "subscribe": "t"}
+    stream = topics.read_kafka(Session, "host:1", "t", max_offsets_per_trigger=9, failOnDataLoss="false")
+    assert stream == common | {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "9", "failOnDataLoss": "false"}
+    assert topics.read_kafka(Session, "host:1", "t", stream=False) == common | {"startingOffsets": "earliest"}
+
+
+def test_published_records_and_counts_are_stored(spark, sf0001, scratch_dir):
+    records = feed.collector_publish(spark, sf0001, root=scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/received").first().received == records.count() > 0
+    rulesets.rule_sync(spark, sf0001, f"{scratch_dir}/status")
+    status = spark.read.parquet(f"{scratch_dir}/status")
+    assert sorted(status.collect()) == sorted(rulesets.rule_validation(spark, sf0001).collect())
