@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources import jdbc
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -45,15 +47,21 @@ def read_batches(spark, root: str, schema_cols: list[str] | None = None, keep_id
     return out
 
 
-def jdbc_batch_sink(url: str, table: str, properties: dict[str, str], mode: str = "append",
-                    column_types: str | None = None, max_connections: int = 32) -> BatchSink:
-    """Append each batch to a JDBC table (the table is created when missing),
-    with at most ``max_connections`` concurrent connections."""
+def jdbc_batch_sink(url: str, table: str, properties: dict[str, str], run_name: str,
+                    column_types: str | None = None, max_connections: int = jdbc.MAX_CONNECTIONS) -> BatchSink:
+    """Write each batch to a JDBC table, which is created when missing.
+
+    Every row carries its run name (at most 64 characters) and batch id.  A
+    replayed batch first deletes the rows it left before; rows of other
+    batches and runs stay.
+    """
+    types = ", ".join(filter(None, [column_types, "run_name VARCHAR(64)"]))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        writer = df.repartition(max_connections).write.option("numPartitions", str(max_connections))
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
-        writer.jdbc(url=url, table=table, mode=mode, properties=properties)
+        rows = df.withColumns({"run_name": F.lit(run_name), "batch_id": F.lit(batch_id).cast("bigint")})
+        none = df.sparkSession.createDataFrame([], rows.schema)
+        jdbc.write_jdbc(none, url, table, properties, column_types=types, partitions=1)
+        jdbc.delete_batch(df.sparkSession, url, table, properties, run_name, batch_id)
+        jdbc.write_jdbc(rows, url, table, properties, column_types=types, partitions=max_connections)
 
     return sink

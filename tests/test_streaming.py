@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from postpulse.operators import posts as PO
+from postpulse.plans import storage
+from postpulse.sources import jdbc
 from postpulse.streaming import job as J
 from postpulse.streaming.sinks import parquet_batch_sink, read_batches
 from postpulse.sources.tables import read_table_stream
@@ -107,20 +109,27 @@ def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
     assert {r.batch_id for r in rows if r.id == "8"} == {4}
 
 
-def test_posts_stream_into_jdbc_table(spark, scratch_dir):
-    from postpulse.sources import jdbc
-    from postpulse.streaming.sinks import jdbc_batch_sink
-
+def test_result_tables_in_a_database_survive_replays(spark, scratch_dir):
     _land(f"{scratch_dir}/landing", SCRIPT)
-    url = jdbc.embedded_derby_url(spark)
-    sinks = {"posts": jdbc_batch_sink(url, "lv_jobtweet", jdbc.DERBY_PROPERTIES, column_types=jdbc.POSTS_COLUMN_TYPES)}
+    url, login = jdbc.embedded_derby_url(spark), jdbc.DERBY_PROPERTIES
+    sinks = storage.result_table_sinks(url, login, "first", max_connections=2)
     cfg = J.JobConfig(trigger={"availableNow": True})
     stream = read_table_stream(spark, f"{scratch_dir}/landing", FEED_SCHEMA, max_files_per_trigger=1)
-    J.run_to_completion(J.start_post_analytics(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg, ["posts"],
-                                               sinks=sinks))
-    back = jdbc.read_jdbc(spark, url, "lv_jobtweet", jdbc.DERBY_PROPERTIES)
-    assert back.columns == list(PO.ENRICHED_COLUMNS)
-    assert sorted(int(r.id) for r in back.collect()) == list(range(9))
+    J.run_to_completion(J.start_post_analytics(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg, list(sinks), sinks=sinks))
+
+    def minutes():
+        rows = storage.reconciled_minutes(spark, url, login).orderBy("start").collect()
+        return [(r.start.strftime("%H:%M"), r.stored_posts, r.total, r.high_confidence, r.keywords) for r in rows]
+
+    want = [("00:00", 5, 4, 3, 10), ("00:01", 2, 2, 1, 4), ("00:02", 1, 1, None, 1), ("00:05", 1, None, None, None)]
+    assert minutes() == want
+    last, _ = J.enriched_stream(spark.read.schema(FEED_SCHEMA).parquet(f"{scratch_dir}/landing/part-0004.parquet"))
+    posts = last.select(*PO.ENRICHED_COLUMNS)
+    sinks["posts"](posts, 4)
+    assert minutes() == want
+    # The same batch id of another run adds its rows.
+    storage.result_table_sinks(url, login, "second", max_connections=2)["posts"](posts, 4)
+    assert minutes()[-1] == ("00:05", 2, None, None, None)
 
 
 def test_posts_and_rejects_share_one_parse(spark, scratch_dir):
