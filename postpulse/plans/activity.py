@@ -243,17 +243,34 @@ def daily_top_keywords(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
     return ranked.where(F.col("rank") <= k)
 
 
-def keyword_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records whose keyword set holds both keywords, per unordered pair."""
-    e = feed_enriched(spark, base_dir).select("keywords")
+def _pair_rows(enriched: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and one row (keyword_a, keyword_b) for each pair of a record's keywords."""
     kws = F.array_sort(F.array_distinct(F.filter(F.split("keywords", ","), lambda x: x != "")))
     pairs = F.flatten(
         F.transform(kws, lambda x, i: F.transform(F.slice(kws, i + 2, F.size(kws)), lambda y: F.struct(x.alias("a"), y.alias("b"))))
     )
-    exploded = e.where(F.col("keywords").isNotNull()).select(F.explode(pairs).alias("p"))
-    return exploded.groupBy(F.col("p.a").alias("keyword_a"), F.col("p.b").alias("keyword_b")).agg(
+    exploded = enriched.where(F.col("keywords").isNotNull()).select(*keep, F.explode(pairs).alias("p"))
+    return exploded.select(*keep, F.col("p.a").alias("keyword_a"), F.col("p.b").alias("keyword_b"))
+
+
+def keyword_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose keyword set holds both keywords, per unordered pair."""
+    pairs = _pair_rows(feed_enriched(spark, base_dir).select("keywords"))
+    return pairs.groupBy("keyword_a", "keyword_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def keyword_cooccurrence_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per UTC event date and keyword pair, ranked within the date.
+
+    Ranks order a date's pairs by records, then by keywords.  A date has at
+    most one row for each pair of lexicon terms, so the ranked groups are small.
+    """
+    e = feed_enriched(spark, base_dir).select(utc_date(F.col("createddatetimeutc")).alias("day"), "keywords")
+    counts = _pair_rows(e, "day").where(F.col("day").isNotNull()).groupBy("day", "keyword_a", "keyword_b").agg(
         F.count(F.lit(1)).alias("posts")
     )
+    order = Window.partitionBy("day").orderBy(F.desc("posts"), "keyword_a", "keyword_b")
+    return counts.withColumn("rank", F.row_number().over(order))
 
 
 def confidence_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

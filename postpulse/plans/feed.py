@@ -39,6 +39,28 @@ def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_lines(spark, base_dir)
 
 
+def topic_replay_from_time(spark: SparkSession, base_dir: str, start: str = "2026-03-05T12:00:00Z") -> DataFrame:
+    """What a replay of each topic partition from a point in time reads again.
+
+    The replay starts at the least offset that arrived at or after ``start``
+    and reads to the end, also records with earlier times in between.
+    ``missing`` counts offsets that the topic no longer holds.
+    """
+    records = read_table(spark, base_dir, FEED).select("topic", "partition", "offset", "timestamp", "value")
+    end = F.max("offset") + 1
+    first = F.min(F.when(F.col("timestamp") >= F.lit(start).cast("timestamp"), F.col("offset")))
+    plan = records.groupBy("topic", "partition").agg(F.coalesce(first, end).alias("start_offset"), end.alias("end_offset"))
+    replayed = records.join(plan, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+    parsed = posts.with_payload(posts.decode_records(replayed, keep=("topic", "partition")))
+    is_post = P.data_field(F.col(posts.PAYLOAD), "text").isNotNull()
+    counts = parsed.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"), F.count_if(is_post).alias("n_posts"))
+    n = F.coalesce("n", F.lit(0))
+    return plan.join(counts, ["topic", "partition"], "left").select(
+        "topic", "partition", "start_offset", "end_offset", n.alias("records"),
+        (F.col("end_offset") - F.col("start_offset") - n).alias("missing"), F.coalesce("n_posts", F.lit(0)).alias("posts"),
+    )
+
+
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per record that carries a post: value, id, text, author_id, created_at."""
     return feed_posts(spark, base_dir)

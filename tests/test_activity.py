@@ -140,6 +140,20 @@ def test_daily_top_and_pairs(spark, sf001, posts):
     assert got == want
 
 
+def test_pair_trend(spark, sf001, posts):
+    days = collections.defaultdict(collections.Counter)
+    for p in posts:
+        if p["t"] is not None:
+            names = sorted(set(filter(None, (model.keywords(p["text"]) or "").split(","))))
+            days[p["t"].date()].update((a, b) for i, a in enumerate(names) for b in names[i + 1 :])
+    want = {
+        (day, *pair, n, rank)
+        for day, counts in days.items()
+        for rank, (pair, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0])), 1)
+    }
+    assert {tuple(r) for r in activity.keyword_cooccurrence_trend(spark, sf001).collect()} == want
+
+
 def test_distinct_authors_and_approx(spark, sf001, posts):
     hours = collections.defaultdict(set)
     for p in posts:

@@ -251,3 +251,19 @@ def test_published_records_and_counts_are_stored(spark, sf0001, scratch_dir):
     rulesets.rule_sync(spark, sf0001, f"{scratch_dir}/status")
     status = spark.read.parquet(f"{scratch_dir}/status")
     assert sorted(status.collect()) == sorted(rulesets.rule_validation(spark, sf0001).collect())
+
+
+def test_replay_matches_model(spark, base):
+    start = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    parts = collections.defaultdict(list)
+    for r in _records(base):
+        parts[r["topic"], r["partition"]].append(r)
+    want = set()
+    for key, rows in parts.items():
+        end = max(r["offset"] for r in rows) + 1
+        first = min((r["offset"] for r in rows if r["timestamp"] and r["timestamp"] >= start), default=end)
+        again = [r for r in rows if r["offset"] >= first]
+        lines = [model.decode(r["value"]) for r in again]
+        kept = sum(bool(x) and model.classify(x)[0] is not None for x in lines)
+        want.add((*key, first, end, len(again), end - first - len(again), kept))
+    assert {tuple(r) for r in feed.topic_replay_from_time(spark, base).collect()} == want
