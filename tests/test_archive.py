@@ -1,9 +1,12 @@
 """Rules, rule sets, entities and lexicons against brute-force versions."""
 
 import collections
+import itertools
+import random
 import re
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -233,6 +236,31 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in want.values() if len(g) >= 2)
 
 
+def test_no_near_copy_is_left_in_another_group(spark):
+    # Job ads made up for the test: templates with many edits, so most copies differ from any one of them.
+    rng = random.Random(5)
+    rows = []
+    for ad in range(8):
+        words = [f"w{ad}x{i}" for i in range(40)]
+        for _ in range(40):
+            copy = [f"e{rng.randrange(10**9)}" if rng.random() < 0.09 else w for w in words]
+            rows.append((str(len(rows)), "a", " ".join(copy)))
+    texts = spark.createDataFrame(rows, "key string, author_id string, norm string")
+    sigs = {r.key: np.array(r.sig) for r in neardup.signatures(texts).collect()}
+    group = {k: k for k in sigs}
+    for a, b in itertools.combinations(sigs, 2):
+        if group[a] != group[b] and (sigs[a] == sigs[b]).mean() >= 0.5:
+            old, new = group[a], group[b]
+            group = {k: new if g == old else g for k, g in group.items()}
+    want = collections.defaultdict(set)
+    for k, g in group.items():
+        want[g].add(k)
+    got = collections.defaultdict(set)
+    for r in neardup.near_duplicate_groups(texts.toDF("id", "author_id", "text"), min_posts=1).collect():
+        got[r.group_key].add(r.id)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
+
+
 def test_rule_hit_rates(spark, sf001):
     rules = _rules(sf001)
     want = collections.Counter()
