@@ -5,6 +5,8 @@ runs, every long run of key-like characters is a candidate.  A window slides
 over it, and the Shannon entropy inside is kept up to date from the counts of
 the entering and the leaving character.  A candidate counts when some window
 reaches the limit of its character class and no allow-list pattern matches.
+Its parts between separators are judged too, each by its own class, so a name
+before a key (``sig=...``) does not raise the key's limit.
 
 Everything is built-in column expressions; positions are code points.
 """
@@ -25,14 +27,18 @@ SHAPES = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 WINDOW = 24
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}"
-#: (characters, bits per character that a window of random ones nearly always reaches)
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.9), (r"^[A-Za-z0-9+/_=-]+$", 4.0))
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+PART = r"[A-Za-z0-9]{16,}"
+#: (characters, bits per character that 99 of 100 windows of random ones reach); shorter windows need as much less as their highest entropy is lower
+CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.5), (r"^[A-Za-z0-9+/_=-]+$", 3.85))
+#: Words, or a few joined by capitals, with up to four digits after them; or a number.
+_WORD = r"((([A-Z]?[a-z]+([A-Z][a-z]{2,})*)|[A-Z]+)[0-9]{0,4}|[0-9]+)"
 #: Candidates that are no secrets: without digits, without letters, UUIDs, dates and slugs of words, paths.
 ALLOWED = (
     r"^[^0-9]+$", r"^[^A-Za-z]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[a-z0-9]{1,15}([-_/=+][a-z0-9]{0,15})+$",
+    rf"^[-_/=+]*{_WORD}([-_/=+]+{_WORD})*[-_/=+]*$",
 )
 
 
@@ -61,6 +67,8 @@ def _matches(text: Column, pattern: str, group: int = 0, least: int = 0) -> Colu
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``value``.
 
+    A shorter value is one window.
+
     The state is the sum of c * log2(c) over the counts c in the window, which
     two count changes update at every step.
     """
@@ -85,14 +93,23 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
     steps = F.when(F.size(chars) > window, F.sequence(F.lit(window + 1), F.size(chars))).otherwise(F.array().cast("array<int>"))
     low = F.aggregate(steps, F.struct(first.alias("sum"), first.alias("low")), step, lambda s: s["low"])
-    return F.lit(math.log2(window)) - low / window
+    size = F.least(F.size(chars), F.lit(window))
+    return F.log2(size) - low / size
 
 
 def looks_random(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Whether a candidate reaches its character class's limit and no allow-list pattern matches."""
-    limit = reduce(lambda rest, c: F.when(value.rlike(c[0]), F.lit(c[1])).otherwise(rest), reversed(CLASSES), F.lit(99.0))
-    listed = reduce(lambda a, b: a | b, (value.rlike(p) for p in allowed), F.lit(False))
-    return F.when(listed, F.lit(False)).otherwise(window_entropy(value) >= limit)
+    """Whether a candidate or a part of it reaches its character class's limit and no allow-list pattern matches."""
+
+    def listed(x: Column) -> Column:
+        return reduce(lambda a, b: a | b, (x.rlike(p) for p in allowed), F.lit(False))
+
+    def random(x: Column) -> Column:
+        limit = reduce(lambda rest, c: F.when(x.rlike(c[0]), F.lit(c[1])).otherwise(rest), reversed(CLASSES), F.lit(99.0))
+        shorter = F.log2(F.least(F.length(x), F.lit(WINDOW)) / WINDOW)
+        return F.when(listed(x), F.lit(False)).otherwise(window_entropy(x) >= limit + shorter)
+
+    parts = F.array_distinct(F.concat(F.array(value), F.regexp_extract_all(value, F.lit(PART), F.lit(0))))
+    return F.when(listed(value), F.lit(False)).otherwise(F.exists(parts, random))
 
 
 def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
