@@ -115,18 +115,38 @@ def looks_random(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
 def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """array<struct<start, kind, end>> of all secrets, by start and then kind (an index into KINDS).
 
-    Null and empty texts have none.  A random-looking string that overlaps a
-    secret of a known shape is not reported again.
+    Null and empty texts have none.  Random-looking strings are sought in what
+    the secrets of known shapes leave, so none is reported again and a key
+    joined to one is found.
     """
     text = F.coalesce(text, F.lit(""))
 
     def of_kind(found: Column, kind: int) -> Column:
         return F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end")))
 
-    known = F.concat(*(of_kind(_matches(text, *SHAPES[k]), i) for i, k in enumerate(KINDS[:3])))
-    random = F.filter(_matches(text, CANDIDATE), lambda x: looks_random(x["found"], allowed))
-    new = F.filter(of_kind(random, 3), lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
-    return F.array_sort(F.concat(known, new))
+    known = F.array_sort(F.concat(*(of_kind(_matches(text, *SHAPES[k]), i) for i, k in enumerate(KINDS[:3]))))
+
+    def with_random(state: Column) -> Column:
+        found = F.filter(_matches(state["rest"], CANDIDATE), lambda x: looks_random(x["found"], allowed))
+        return F.array_sort(F.concat(state["known"], of_kind(found, 3)))
+
+    # One-element arrays, so that each step's result is computed once.
+    rest = F.transform(F.array(known), lambda k: F.struct(k.alias("known"), blanked(text, k).alias("rest")))
+    return F.element_at(F.transform(rest, with_random), 1)
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the characters of every span; ``spans`` is sorted."""
+
+    def add(state: Column, x: Column) -> Column:
+        at = state["at"]
+        gap = F.substring(text, at + 1, F.greatest(x["start"] - at, F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(x["end"] - F.greatest(at, x["start"]), F.lit(0)))
+        return F.struct(F.greatest(at, x["end"]).alias("at"), F.concat(state["out"], gap, blank).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    whole = F.aggregate(spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def spans_text(spans: Column) -> Column:
