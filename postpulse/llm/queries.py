@@ -9,6 +9,7 @@ from ..session import scratch_dir
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts, read_definition
 from .id_files import read_id_files, write_id_files
+from .importance import resample
 from .lattice import near_vectors
 from .mixing import mixed_words
 from .ngram_join import ngram_groups
@@ -16,6 +17,7 @@ from .quality import fit_quality, score_quality
 from .ring import shard_documents
 from .sampling import fold
 from .secrets import KINDS, find_secrets, spans_text
+from .token_counts import token_count
 from .top_inner import top_inner_products
 from .toxicity import fit_toxicity, score_toxicity
 
@@ -101,3 +103,17 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-ids")
     write_id_files(read_table(spark, base_dir, "documents"), read_definition("word_bpe_49k.json"), 2, path)
     return read_id_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counted = docs.select("doc_id", size, token_count(spark, F.col("text"), read_definition("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    docs, target = (read_table(spark, base_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, percent=10, seed=2024)
