@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import event_time
+from ..functions.timefmt import event_time, utc_date
 from ..operators import lexicons as L
 from ..operators import posts as PO
+from ..operators import rule_search
 from ..operators import rules as R
+from ..operators.rulesets import rule_table
 from ..sources.tables import read_table
 
 ARCHIVE = "post_archive"
@@ -72,8 +74,6 @@ def rule_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per filter rule and UTC event day: archived rows the rule matches and
     how many of them the lexicon score also calls likely job posts, to tune
     rule terms against the score."""
-    from ..functions.timefmt import utc_date
-
     tagged = _tagged(spark, base_dir, ("created_at", "text", "lang", "is_retweet"))
     scored = PO.scored(tagged.where(F.size("tags") > 0))
     rows = scored.select(
@@ -87,6 +87,23 @@ def rule_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
                          (F.col("high_confidence") / F.col("matched")).alias("agreement"))
 
 
+def rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many archived posts every desired filter rule would deliver, and
+    how many only it would, to try rules before they are committed."""
+    desired = rule_table(read_table(spark, base_dir, "rule_files"))
+    return rule_search.backtest(desired, archive(spark, base_dir))
+
+
+def saved_search_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best likely job posts that each active rule set, as a saved
+    search, finds on each UTC day."""
+    rows = archive(spark, base_dir).select("id", "text", "lang", "is_retweet", event_time(F.col("created_at")).alias("event_time"))
+    scored = PO.scored(rows.where(F.col("event_time").isNotNull() & F.col("text").isNotNull()))
+    likely = scored.where(F.col("confidence") > F.lit(0.5).cast("float")).select(*rows.columns, "confidence")
+    dated = likely.withColumn("day", utc_date(F.col("event_time")))
+    return rule_search.best_finds(read_table(spark, base_dir, "committed_rules"), dated, 10)
+
+
 def rule_score_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts where the substring score (> 0.5) and the token job rules disagree."""
     tagged = R.tag_posts(
