@@ -29,6 +29,8 @@ MOST = 2
 BLOCKS = 256
 SHARDS = 16
 SEED = 11
+#: Words of one part of a shard, about 15 MB of text.
+PART_WORDS = 2_000_000
 
 _PLAN = "source string, block int, source_size long, target double, copies int, cut double, shards array<int>"
 
@@ -152,4 +154,8 @@ def mixture(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED, shards: int
     placed = by_keys(placed, extra.withColumn("_more", F.lit(1)), "_id", "left")
     copies = F.col("copies") + F.when(F.col("cut") > 0, F.coalesce("_more", F.lit(0))).otherwise(0)
     drawn = placed.select("_row", "_order", F.explode(F.slice("_shards", F.lit(1), copies)).alias("_shard"))
-    return drawn.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_order", "_shard")).select("_row.*")
+    # Shards are written in parts of even size, more of them the more words there are.
+    words = plan.select("source", "target").distinct().agg(F.sum("target")).first()[0] or 0
+    parts = 1 + int(words) // (shards * PART_WORDS)
+    part = F.col("_shard") * parts + F.pmod("_order", F.lit(parts)).cast("int")
+    return drawn.repartitionById(shards * parts, part).sortWithinPartitions("_shard", F.xxhash64("_order", "_shard")).select("_row.*")
