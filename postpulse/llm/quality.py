@@ -12,9 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .sampling import sample_texts
 from .textbytes import CHUNK_BYTES, in_word, row_chunks, string_buffer, word_bounds, word_hashes
@@ -142,21 +141,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     return fit_attention([np.frombuffer(r.x, np.float32).reshape(-1, SIZE) for r in found], np.array([r.y for r in found], float))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
-    """``docs`` with the column ``output``: the quality of each whole ``text``, 0 to 1.
+def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Column:
+    """The quality of each whole text, 0 to 1; null and empty texts get the score of a text without words.
 
-    All other columns stay; one already named ``output`` is replaced.  Null and
-    empty texts get the score of a text without words.
+    Only the text column goes through Python.
     """
-    docs = docs.drop(output)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    def run(batches):
-        model = QualityModel(*shared.value)
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for first, x, bags in passages(batch.column("text")):
-                scores[first : first + len(bags) - 1] = _forward(model, x, bags)[0]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, output])
+    def run(texts: pa.Array) -> pa.Array:
+        own = QualityModel(*shared.value)
+        return pa.array(np.concatenate([np.zeros(0), *(_forward(own, x, bags)[0] for _, x, bags in passages(texts))]))
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(output, T.DoubleType())]))
+    return F.arrow_udf(run, "double")(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
+    """``docs`` with the column ``output``, the :func:`quality_score` of ``text``; one already named so is replaced."""
+    return docs.withColumn(output, quality_score(docs.sparkSession, F.col("text"), model))
