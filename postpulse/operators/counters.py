@@ -15,10 +15,11 @@ key, so a hot minute costs one combined row per task, not a hot shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import HIGH_CONFIDENCE_THRESHOLD
+from ..functions.scoring import keyword_array
 
 TIME = "createddatetimeutc"
 
@@ -90,6 +91,36 @@ def keyword_counts(
     )
 
 
+def all_counts(
+    enriched: DataFrame,
+    threshold: float = HIGH_CONFIDENCE_THRESHOLD,
+    size: str = "1 minute",
+    delay: str | None = "1 minute",
+    time_col: str = TIME,
+) -> DataFrame:
+    """The three counters in one aggregate: ``counter`` tells their rows apart.
+
+    ``counter`` is ``total``, ``high`` or ``keywords``, and ``keyword`` is null
+    for the first two.  A stream then parses each post once and keeps one state.
+    """
+    def row(counter: str, keyword: Column) -> Column:
+        return F.struct(F.lit(counter).alias("counter"), keyword.cast("string").alias("keyword"))
+
+    high = F.col("confidence") > F.lit(threshold).cast("float")
+    rows = F.concat(
+        F.array(row("total", F.lit(None))),
+        F.when(high, F.array(row("high", F.lit(None)))).otherwise(F.array()),
+        F.transform(keyword_array(F.col("keywords")), lambda k: row("keywords", k)),
+    )
+    return (
+        _timed(enriched, time_col, delay)
+        .select(time_col, F.inline(rows))
+        .groupBy(F.window(time_col, size), "counter", "keyword")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(*_bounds(("counter", "keyword")), "count")
+    )
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """Received (non-empty) lines beside skipped keep-alives, in one pass."""
     n = F.length("value")

@@ -8,10 +8,10 @@ with its own checkpoint:
     high       posts above 0.5 per one-minute window  (same clock as total)
     keywords   keyword occurrences per window         (same clock as total)
     rejects    records without a usable post, with the reason
-    late       (optional) posts the total counter dropped as late
 
-When both posts and rejects are requested they share one query ("records")
-that parses each micro-batch once and writes both tables from it.
+Outputs that are requested together share a query, so that each micro-batch is
+parsed once for all of them: posts and rejects the query "records", and the
+three counters the query "counters", which keeps one state.
 
 All queries share the parse and score expressions of the batch plans.  Sinks
 are idempotent per batch id, so a restart that replays an uncommitted batch
@@ -30,10 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.lexicon import HIGH_CONFIDENCE_THRESHOLD, JOB_LEXICON, Lexicon
 from ..operators import counters, posts
-from .late import late_rows_sink
 from .sinks import BatchSink, parquet_batch_sink
 
-OUTPUTS = ("posts", "total", "high", "keywords", "rejects")
+COUNTERS = ("total", "high", "keywords")
+OUTPUTS = ("posts", *COUNTERS, "rejects")
 META = ("topic", "partition", "offset", "timestamp")
 
 
@@ -83,8 +83,6 @@ def start_post_analytics(
     config: JobConfig | None = None,
     outputs: Sequence[str] = OUTPUTS,
     sinks: dict[str, BatchSink] | None = None,
-    late_output: bool = False,
-    arrival_col: str = "timestamp",
     keep: Sequence[str] = META,
     reject_keep: Sequence[str] = ("topic", "partition", "offset"),
     share_parse: bool = True,
@@ -124,20 +122,16 @@ def start_post_analytics(
             )
             started["records"] = _start(classified, f"{cfg.query_prefix}_records", sink,
                                         f"{checkpoint_root}/records", cfg.trigger, "append")
+        together = [o for o in outputs if o in COUNTERS]
+        if share_parse and len(together) > 1 and cfg.clock == "all":
+            outputs = [o for o in outputs if o not in COUNTERS]
+            sink = counters_sink({o: sinks.get(o) or parquet_batch_sink(f"{out_root}/{o}", run_name) for o in together})
+            counts = counters.all_counts(base, cfg.threshold, cfg.window, cfg.delay)
+            started["counters"] = _start(counts, f"{cfg.query_prefix}_counters", sink, f"{checkpoint_root}/counters", cfg.trigger, "append")
         for name in outputs:
             df, mode = frames[name]
             sink = sinks.get(name) or parquet_batch_sink(f"{out_root}/{name}", run_name)
             started[name] = _start(df, f"{cfg.query_prefix}_{name}", sink, f"{checkpoint_root}/{name}", cfg.trigger, mode)
-        if late_output:
-            win = _seconds(cfg.window)
-            delay = _seconds(cfg.delay)
-            ident = [c for c in reject_keep if c in keep]
-            timed = enriched.select(*ident, "createddatetimeutc", F.col(arrival_col).alias("arrived"))
-            keep_cols = [*ident, "createddatetimeutc", "arrived"]
-            sink = late_rows_sink(f"{out_root}/late", f"{checkpoint_root}/late_clock", "createddatetimeutc", win, delay,
-                                  keep_cols)
-            started["late"] = _start(timed, f"{cfg.query_prefix}_late", sink, f"{checkpoint_root}/late", cfg.trigger,
-                                     "append")
     except Exception:
         stop_all(started.values())
         raise
@@ -161,10 +155,19 @@ def posts_and_rejects_sink(posts_sink: BatchSink, rejects_sink: BatchSink, lexic
     return sink
 
 
-def _seconds(duration: str) -> int:
-    n, unit = duration.split()
-    mult = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(n) * mult
+def counters_sink(sinks: dict[str, BatchSink]) -> BatchSink:
+    """One micro-batch of ``counters.all_counts`` rows to a sink for each counter."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            for name, own in sinks.items():
+                rows = kept.where(F.col("counter") == name).drop("counter")
+                own(rows if name == "keywords" else rows.drop("keyword"), batch_id)
+        finally:
+            kept.unpersist()
+
+    return sink
 
 
 def stop_all(queries) -> None:
@@ -199,6 +202,19 @@ def run_to_completion(queries: dict[str, StreamingQuery], poll_seconds: float =
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def run_available(queries: dict[str, StreamingQuery]) -> None:
+    """Let every query take all records that are there now, then stop them all.
+
+    For queries with a ``processingTime`` trigger.  If one fails, its error is
+    raised after the others are stopped.
+    """
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+    finally:
+        stop_all(queries.values())
+
+
 def await_any_then_stop(spark, queries: dict[str, StreamingQuery]) -> None:
     """Block until any of ``queries`` ends, then stop them all (long-running mode).
 

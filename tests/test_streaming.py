@@ -3,22 +3,17 @@
 import datetime as dt
 import json
 import os
+import random
+from collections import Counter
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
+from postpulse.operators import counters
 from postpulse.operators import posts as PO
 from postpulse.plans import storage
-from postpulse.sources import jdbc
+from postpulse.sources import jdbc, replay
+from postpulse.sources.topics import RECORD_SCHEMA
 from postpulse.streaming import job as J
+from postpulse.streaming.late import batch_offsets, dropped_late, open_windows, with_batch
 from postpulse.streaming.sinks import parquet_batch_sink, read_batches
-from postpulse.sources.tables import read_table_stream
-
-FEED_SCHEMA = (
-    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
-)
-ARROW = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
-                   ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
 
 # Five files in arrival order; H marks a post scoring above 0.5.
 SCRIPT = [
@@ -36,51 +31,58 @@ def _line(i, hhmmss, high):
     return json.dumps({"data": data}).encode()
 
 
-def _land(folder, script, first=0):
-    os.makedirs(folder, exist_ok=True)
-    offset = sum(len(rows) for rows in SCRIPT[:first])
-    for f, rows in enumerate(script, start=first):
-        recs = []
-        for hhmmss, high in rows:
-            recs.append({"key": None, "value": _line(offset, hhmmss, high), "topic": "t", "partition": 0,
-                         "offset": offset, "timestamp": dt.datetime(2024, 1, 1, 1, 0, f, tzinfo=dt.timezone.utc),
-                         "timestampType": 0})
-            offset += 1
-        path = os.path.join(folder, f"part-{f:04d}.parquet")
-        pq.write_table(pa.Table.from_pylist(recs, ARROW), path)
-        os.utime(path, (1_700_000_000 + f * 10, 1_700_000_000 + f * 10))
+def _append(spark, root, rows):
+    """Records that arrived together, as one file of the topic and one batch of a stream."""
+    replay.append_records(spark.createDataFrame(rows, RECORD_SCHEMA), f"{root}/topic", files=1)
+
+
+def _land(spark, root, script, first=0, offset=0):
+    for minute, rows in enumerate(script, start=first):
+        arrived = dt.datetime(2024, 1, 1, 1, 0, minute, tzinfo=dt.timezone.utc)
+        _append(spark, root, [(None, _line(i, *row), "t", 0, i, arrived, 0) for i, row in enumerate(rows, start=offset)])
+        offset += len(rows)
+
+
+def _records(spark, root):
+    return replay.read_topic(spark, f"{root}/topic", RECORD_SCHEMA, batch_records=1)
 
 
-def _run(spark, root, outputs, late=False, clock="all"):
-    cfg = J.JobConfig(trigger={"availableNow": True}, clock=clock)
-    stream = read_table_stream(spark, f"{root}/landing", FEED_SCHEMA, max_files_per_trigger=1)
-    qs = J.start_post_analytics(stream, f"{root}/out", f"{root}/ckpt", cfg, outputs, late_output=late)
-    J.run_to_completion(qs)
+def _run(spark, root, outputs, clock="all", **options):
+    cfg = J.JobConfig(trigger={"processingTime": "0 seconds"}, clock=clock)
+    queries = J.start_post_analytics(_records(spark, root), f"{root}/out", f"{root}/ckpt", cfg, outputs, **options)
+    J.run_available(queries)
+    return set(queries)
 
 
 def _counts(spark, root, name):
     return {r.start.strftime("%H:%M"): r["count"] for r in read_batches(spark, f"{root}/out/{name}").collect()}
 
 
+def _late(spark, root):
+    read = with_batch(replay.stored_records(spark, f"{root}/topic", RECORD_SCHEMA), batch_offsets(spark, f"{root}/ckpt/total"))
+    return dropped_late(J.enriched_stream(read, keep=("topic", "partition", "offset", "closed"))[0], "createddatetimeutc", 60)
+
+
 def test_late_row_is_dropped_and_reported(spark, scratch_dir):
-    _land(f"{scratch_dir}/landing", SCRIPT)
-    _run(spark, scratch_dir, ["total", "high"], late=True)
+    _land(spark, scratch_dir, SCRIPT)
+    assert _run(spark, scratch_dir, ["total", "high"], share_parse=False) == {"total", "high"}
     assert _counts(spark, scratch_dir, "total") == {"00:00": 4, "00:01": 2, "00:02": 1}
     assert _counts(spark, scratch_dir, "high") == {"00:00": 3, "00:01": 1}
-    late = read_batches(spark, f"{scratch_dir}/out/late").collect()
+    late = _late(spark, scratch_dir).collect()
     assert [r.createddatetimeutc.strftime("%H:%M:%S") for r in late] == ["00:00:45"]
+    assert [(r.start.strftime("%H:%M"), r["count"]) for r in open_windows(spark, f"{scratch_dir}/ckpt/total").collect()] == [("00:05", 1)]
 
 
 def test_filtered_clock_stalls(spark, scratch_dir):
-    _land(f"{scratch_dir}/landing", SCRIPT)
+    _land(spark, scratch_dir, SCRIPT)
     _run(spark, scratch_dir, ["high"], clock="filtered")
     assert _counts(spark, scratch_dir, "high") == {}
 
 
 def test_restart_continues_without_repeats(spark, scratch_dir):
-    _land(f"{scratch_dir}/landing", SCRIPT[:2])
+    _land(spark, scratch_dir, SCRIPT[:2])
     _run(spark, scratch_dir, ["posts", "total"])
-    _land(f"{scratch_dir}/landing", SCRIPT[2:], first=2)
+    _land(spark, scratch_dir, SCRIPT[2:], first=2, offset=5)
     _run(spark, scratch_dir, ["posts", "total"])
     before = len(os.listdir(f"{scratch_dir}/out/total"))
     _run(spark, scratch_dir, ["posts", "total"])
@@ -92,17 +94,19 @@ def test_restart_continues_without_repeats(spark, scratch_dir):
     assert sorted(int(r.id) for r in stored) == list(range(9))
 
 
+def _last(spark, root):
+    return replay.stored_records(spark, f"{root}/topic", RECORD_SCHEMA).where("offset = 8")
+
+
 def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
-    _land(f"{scratch_dir}/landing", SCRIPT)
-    stream = read_table_stream(spark, f"{scratch_dir}/landing", FEED_SCHEMA, max_files_per_trigger=1)
-    enriched, _ = J.enriched_stream(stream)
+    _land(spark, scratch_dir, SCRIPT)
+    enriched, _ = J.enriched_stream(_records(spark, scratch_dir))
     sink = parquet_batch_sink(f"{scratch_dir}/out/posts", run_name="r1")
     q = J._start(enriched.select(*PO.ENRICHED_COLUMNS), "replay_test", sink, f"{scratch_dir}/ckpt/posts",
-                 {"availableNow": True}, "append")
-    J.run_to_completion({"posts": q})
-    last = spark.read.schema(FEED_SCHEMA).parquet(f"{scratch_dir}/landing/part-0004.parquet")
-    replay, _ = J.enriched_stream(last)
-    sink(replay.select(*PO.ENRICHED_COLUMNS), 4)
+                 {"processingTime": "0 seconds"}, "append")
+    J.run_available({"posts": q})
+    again, _ = J.enriched_stream(_last(spark, scratch_dir))
+    sink(again.select(*PO.ENRICHED_COLUMNS), 4)
     rows = read_batches(spark, f"{scratch_dir}/out/posts", keep_ids=True).collect()
     assert sorted(int(r.id) for r in rows) == list(range(9))
     assert {r.run_name for r in rows} == {"r1"}
@@ -110,12 +114,10 @@ def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
 
 
 def test_result_tables_in_a_database_survive_replays(spark, scratch_dir):
-    _land(f"{scratch_dir}/landing", SCRIPT)
+    _land(spark, scratch_dir, SCRIPT)
     url, login = jdbc.embedded_derby_url(spark), jdbc.DERBY_PROPERTIES
     sinks = storage.result_table_sinks(url, login, "first", max_connections=2)
-    cfg = J.JobConfig(trigger={"availableNow": True})
-    stream = read_table_stream(spark, f"{scratch_dir}/landing", FEED_SCHEMA, max_files_per_trigger=1)
-    J.run_to_completion(J.start_post_analytics(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg, list(sinks), sinks=sinks))
+    assert _run(spark, scratch_dir, list(sinks), sinks=sinks) == {"posts", "counters"}
 
     def minutes():
         rows = storage.reconciled_minutes(spark, url, login).orderBy("start").collect()
@@ -123,7 +125,7 @@ def test_result_tables_in_a_database_survive_replays(spark, scratch_dir):
 
     want = [("00:00", 5, 4, 3, 10), ("00:01", 2, 2, 1, 4), ("00:02", 1, 1, None, 1), ("00:05", 1, None, None, None)]
     assert minutes() == want
-    last, _ = J.enriched_stream(spark.read.schema(FEED_SCHEMA).parquet(f"{scratch_dir}/landing/part-0004.parquet"))
+    last, _ = J.enriched_stream(_last(spark, scratch_dir))
     posts = last.select(*PO.ENRICHED_COLUMNS)
     sinks["posts"](posts, 4)
     assert minutes() == want
@@ -133,21 +135,54 @@ def test_result_tables_in_a_database_survive_replays(spark, scratch_dir):
 
 
 def test_posts_and_rejects_share_one_parse(spark, scratch_dir):
-    script = [rows[:] for rows in SCRIPT]
-    _land(f"{scratch_dir}/landing", script)
+    _land(spark, scratch_dir, SCRIPT)
     # A cut-off line and an error document, made up for the test.
-    bad = [{"key": None, "value": v, "topic": "t", "partition": 1, "offset": i, "timestamp":
-            dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc), "timestampType": 0}
-           for i, v in enumerate([b'{"data":{"id":"x","text":"cut', b'{"errors":[{"title":"x"}]}', b""])]
-    path = f"{scratch_dir}/landing/part-0099.parquet"
-    pq.write_table(pa.Table.from_pylist(bad, ARROW), path)
-    os.utime(path, (1_700_001_000, 1_700_001_000))
-    cfg = J.JobConfig(trigger={"availableNow": True})
-    stream = read_table_stream(spark, f"{scratch_dir}/landing", FEED_SCHEMA, max_files_per_trigger=1)
-    qs = J.start_post_analytics(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg, ["posts", "rejects"])
-    assert set(qs) == {"records"}
-    J.run_to_completion(qs)
+    bad = [b'{"data":{"id":"x","text":"cut', b'{"errors":[{"title":"x"}]}', b""]
+    arrived = dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc)
+    _append(spark, scratch_dir, [(None, v, "t", 1, i, arrived, 0) for i, v in enumerate(bad)])
+    assert _run(spark, scratch_dir, ["posts", "rejects"]) == {"records"}
     stored = read_batches(spark, f"{scratch_dir}/out/posts").collect()
     assert sorted(int(r.id) for r in stored) == list(range(9))
     rej = sorted((r.offset, r.reason) for r in read_batches(spark, f"{scratch_dir}/out/rejects").collect())
     assert rej == [(0, "malformed_json"), (1, "missing_text")]
+
+
+def test_shared_counters_equal_separate_ones(spark, scratch_dir):
+    _land(spark, scratch_dir, SCRIPT)
+    names = ["total", "high", "keywords"]
+    assert _run(spark, scratch_dir, names) == {"counters"}
+    shared = {n: sorted(map(tuple, read_batches(spark, f"{scratch_dir}/out/{n}").collect())) for n in names}
+    replay.append_records(replay.stored_records(spark, f"{scratch_dir}/topic", RECORD_SCHEMA).where("false"), f"{scratch_dir}/apart/topic", files=1)
+    _land(spark, f"{scratch_dir}/apart", SCRIPT)
+    assert _run(spark, f"{scratch_dir}/apart", names, share_parse=False) == set(names)
+    assert shared == {n: sorted(map(tuple, read_batches(spark, f"{scratch_dir}/apart/out/{n}").collect())) for n in names}
+
+
+def test_every_timed_post_is_counted_late_or_open(spark, scratch_dir):
+    # Batches of uneven size, whose posts are up to ten minutes late.
+    rng, script = random.Random(6), []
+    for size in (30, 2, 60, 1, 25, 40, 3):
+        now = 12 + 4 * len(script)
+        script.append([(f"00:{now - rng.choice([0, 0, 1, 2, 5, 10]):02}:{rng.randrange(60):02}", False) for _ in range(size)])
+    for at, end in ((0, 3), (3, 5), (5, 7)):
+        _land(spark, scratch_dir, script[at:end], at, sum(map(len, script[:at])))
+        _run(spark, scratch_dir, ["total"])
+    parts = [counters.post_counts(_late(spark, scratch_dir)), open_windows(spark, f"{scratch_dir}/ckpt/total"), read_batches(spark, f"{scratch_dir}/out/total")]
+    found = [Counter({r.start.minute: r["count"] for r in part.select("start", "count").collect()}) for part in parts]
+    assert sum(found, Counter()) == Counter(int(time[3:5]) for rows in script for time, _ in rows)
+    assert all(found)
+
+
+def test_topic_is_read_from_planned_and_latest_offsets(spark, scratch_dir):
+    _land(spark, scratch_dir, SCRIPT)
+
+    def offsets(name, starting):
+        stream = replay.read_topic(spark, f"{scratch_dir}/topic", RECORD_SCHEMA, starting, batch_records=2)
+        query = J._start(stream, name, parquet_batch_sink(f"{scratch_dir}/{name}"), f"{scratch_dir}/ckpt/{name}", {"processingTime": "0 seconds"}, "append")
+        query.processAllAvailable()
+        _append(spark, scratch_dir, [(None, b"x", "t", 0, 9 + len(name), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), 0)])
+        J.run_available({name: query})
+        return sorted(r.offset for r in read_batches(spark, f"{scratch_dir}/{name}").collect())
+
+    assert offsets("planned", {"t/0": 4}) == [4, 5, 6, 7, 8, 16]
+    assert offsets("from_latest", "latest") == [20]
