@@ -52,16 +52,13 @@ def jdbc_batch_sink(url: str, table: str, properties: dict[str, str], run_name:
     """Write each batch to a JDBC table, which is created when missing.
 
     Every row carries its run name (at most 64 characters) and batch id.  A
-    replayed batch first deletes the rows it left before; rows of other
-    batches and runs stay.
+    replayed batch replaces the rows it left before, in one transaction; rows
+    of other batches and runs stay.
     """
     types = ", ".join(filter(None, [column_types, "run_name VARCHAR(64)"]))
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.withColumns({"run_name": F.lit(run_name), "batch_id": F.lit(batch_id).cast("bigint")})
-        none = df.sparkSession.createDataFrame([], rows.schema)
-        jdbc.write_jdbc(none, url, table, properties, column_types=types, partitions=1)
-        jdbc.delete_batch(df.sparkSession, url, table, properties, run_name, batch_id)
-        jdbc.write_jdbc(rows, url, table, properties, column_types=types, partitions=max_connections)
+        jdbc.replace_batch(rows, url, table, properties, run_name, batch_id, types, max_connections)
 
     return sink

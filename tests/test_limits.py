@@ -23,7 +23,7 @@ def test_long_post_survives_jdbc_and_scan_stays_parallel(spark):
     url = jdbc.embedded_derby_url(spark)
     row = [("v" * 50_000, "1", "x" * 40_000, "2", "a,b")]
     posts = spark.createDataFrame(row, "value string, id string, text string, author_id string, keywords string")
-    jdbc.write_jdbc(posts, url, "long_posts", jdbc.DERBY_PROPERTIES, column_types=jdbc.POSTS_COLUMN_TYPES, partitions=2)
+    jdbc.write_jdbc(posts, url, "long_posts", jdbc.DERBY_PROPERTIES, partitions=2)
     back = jdbc.read_jdbc(spark, url, "long_posts", jdbc.DERBY_PROPERTIES).collect()
     assert [tuple(r) for r in back] == row
 

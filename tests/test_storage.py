@@ -1,10 +1,13 @@
 """Stored outputs: JDBC round trip, date partitions, merge-upsert, backfill."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import posts
 from postpulse.plans import activity, feed, storage
+from postpulse.sources import jdbc
+from postpulse.streaming.sinks import jdbc_batch_sink
 
 
 def _rows(df, cols=posts.ENRICHED_COLUMNS):
@@ -12,8 +15,6 @@ def _rows(df, cols=posts.ENRICHED_COLUMNS):
 
 
 def test_jdbc_round_trip_and_append_doubles(spark, sf0001):
-    from postpulse.sources import jdbc
-
     url = jdbc.embedded_derby_url(spark)
     props = jdbc.DERBY_PROPERTIES
     back = storage.jdbc_append(spark, sf0001, url=url, properties=props)
@@ -26,6 +27,40 @@ def test_jdbc_round_trip_and_append_doubles(spark, sf0001):
     assert jdbc.read_jdbc(spark, url, "lv_tweettotalcounter", props).columns == ["start", "end", "count"]
 
 
+def test_long_ids_survive_both_database_writers(spark):
+    url, login = jdbc.embedded_derby_url(spark), jdbc.DERBY_PROPERTIES
+    row = ("line", "i" * 1000, "text", "a" * 1000, None, 0.5, "")
+    posts_df = spark.createDataFrame([row], "value string, id string, text string, author_id string, createddatetimeutc timestamp, confidence float, keywords string")
+    jdbc.write_jdbc(posts_df, url, "plain", login)
+    storage.result_table_sinks(url, login, "run", max_connections=2)["posts"](posts_df, 0)
+    for table in ("plain", storage.POSTS_TABLE):
+        assert _rows(jdbc.read_jdbc(spark, url, table, login)) == [row]
+
+
+def test_failed_replay_leaves_the_old_batch(spark):
+    url, login = jdbc.embedded_derby_url(spark), jdbc.DERBY_PROPERTIES
+    sink = jdbc_batch_sink(url, "numbers", login, "run", max_connections=2)
+
+    def rows():
+        return sorted(r.n for r in jdbc.read_jdbc(spark, url, "numbers", login).collect())
+
+    def numbers(*values):
+        return spark.createDataFrame([(v,) for v in values], "n int")
+
+    sink(numbers(1, 2), 0)
+    sink(numbers(3), 1)
+    with jdbc.transaction(spark, url, login) as execute:
+        execute('ALTER TABLE numbers ADD CONSTRAINT small CHECK ("n" < 10)')
+    # The copy fails after the old rows were deleted, as when a job stops between the two steps.
+    with pytest.raises(Exception, match="(?i)small"):
+        sink(numbers(4, 50), 0)
+    assert rows() == [1, 2, 3]
+    sink(numbers(4, 5), 0)
+    assert rows() == [3, 4, 5]
+    tables = jdbc.read_jdbc(spark, url, "SYS.SYSTABLES", login).where("TABLETYPE = 'T'").count()
+    assert tables == 1
+
+
 def test_posts_by_day_prunes_partitions(spark, sf0001, scratch_dir):
     path = f"{scratch_dir}/by_day"
     back = storage.parquet_posts_by_day(spark, sf0001, path)
