@@ -56,15 +56,15 @@ def topic_terms(text: Column, lexicon: Lexicon = JOB_LEXICON, *, is_lower: bool
     return total
 
 
-def confidence_from_hits(hit: Column, n: Column, topic_size: int) -> Column:
+def confidence_from_hits(hit: Column, n: Column, topic_size: int | Column) -> Column:
     """Score from the two inputs, computed in double and cast once to float."""
-    divisor = float(topic_size) if topic_size else float("nan")
+    divisor = topic_size if isinstance(topic_size, Column) else F.lit(float(topic_size) if topic_size else float("nan"))
     score = (
         F.when(hit.isNull(), F.lit(None).cast("double"))
         .when(~hit, F.lit(0.0))
         .when(n == 0, F.lit(0.5))
         .when(n == 1, F.lit(0.6))
-        .otherwise(F.lit(0.5) + n.cast("double") / F.lit(divisor))
+        .otherwise(F.lit(0.5) + n.cast("double") / divisor)
     )
     return score.cast("float")
 

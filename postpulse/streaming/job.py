@@ -125,9 +125,8 @@ def start_post_analytics(
         together = [o for o in outputs if o in COUNTERS]
         if share_parse and len(together) > 1 and cfg.clock == "all":
             outputs = [o for o in outputs if o not in COUNTERS]
-            sink = counters_sink({o: sinks.get(o) or parquet_batch_sink(f"{out_root}/{o}", run_name) for o in together})
-            counts = counters.all_counts(base, cfg.threshold, cfg.window, cfg.delay)
-            started["counters"] = _start(counts, f"{cfg.query_prefix}_counters", sink, f"{checkpoint_root}/counters", cfg.trigger, "append")
+            own = {o: sinks.get(o) or parquet_batch_sink(f"{out_root}/{o}", run_name) for o in together}
+            started["counters"] = start_counters(base, own, checkpoint_root, cfg)
         for name in outputs:
             df, mode = frames[name]
             sink = sinks.get(name) or parquet_batch_sink(f"{out_root}/{name}", run_name)
@@ -138,6 +137,12 @@ def start_post_analytics(
     return started
 
 
+def start_counters(base: DataFrame, sinks: dict[str, BatchSink], checkpoint_root: str, config: JobConfig) -> StreamingQuery:
+    """Start one query that keeps the counters named in ``sinks`` over a stream of enriched posts."""
+    counts = counters.all_counts(base, config.threshold, config.window, config.delay)
+    return _start(counts, f"{config.query_prefix}_counters", counters_sink(sinks), f"{checkpoint_root}/counters", config.trigger, "append")
+
+
 def posts_and_rejects_sink(posts_sink: BatchSink, rejects_sink: BatchSink, lexicon: Lexicon,
                            keep: Sequence[str], reject_keep: Sequence[str]) -> BatchSink:
     """One micro-batch of classified records to both the posts and the

@@ -12,6 +12,7 @@ from postpulse.plans import storage
 from postpulse.sources import jdbc, replay
 from postpulse.sources.topics import RECORD_SCHEMA
 from postpulse.streaming import job as J
+from postpulse.streaming import revise
 from postpulse.streaming.late import batch_offsets, dropped_late, open_windows, with_batch
 from postpulse.streaming.sinks import parquet_batch_sink, read_batches
 
@@ -173,6 +174,38 @@ def test_every_timed_post_is_counted_late_or_open(spark, scratch_dir):
     assert all(found)
 
 
+def test_late_posts_revise_their_minutes(spark, scratch_dir):
+    _land(spark, scratch_dir, SCRIPT)
+    posts = J.enriched_stream(_records(spark, scratch_dir))[0].withColumnRenamed("timestamp", "arrived")
+    sink = revise.revisions_sink(f"{scratch_dir}/added", "run")
+    J.run_available({"added": J._start(posts, "added", sink, f"{scratch_dir}/ckpt/added", {"processingTime": "0 seconds"}, "append")})
+    # A replayed batch replaces what it added.
+    again = J.enriched_stream(_last(spark, scratch_dir))[0].withColumnRenamed("timestamp", "arrived")
+    sink(again, 4)
+    revise.write_revised(spark, f"{scratch_dir}/added", f"{scratch_dir}/tables")
+    rows = revise.revised_minutes(spark, f"{scratch_dir}/tables").orderBy("start").collect()
+    got = [(r.start.minute, r.posts, r.high_confidence, r["keywords"], r.late_posts) for r in rows]
+    # Every post arrives an hour after it was written.
+    assert got == [(0, 5, 4, 13, 5), (1, 2, 1, 4, 2), (2, 1, 0, 1, 1), (5, 1, 0, 1, 1)]
+
+
+def test_counters_start_anew_from_stored_posts(spark, scratch_dir):
+    _land(spark, scratch_dir, SCRIPT[:3])
+    names = ["posts", *J.COUNTERS]
+    _run(spark, scratch_dir, names)
+    written = _counts(spark, scratch_dir, "total")
+    _land(spark, f"{scratch_dir}/next", SCRIPT[3:], first=3, offset=6)
+    stored, total = (read_batches(spark, f"{scratch_dir}/out/{n}") for n in ("posts", "total"))
+    posts = J.enriched_stream(_records(spark, f"{scratch_dir}/next"))[0]
+    unfinished = revise.restored_posts(posts, stored, total, f"{scratch_dir}/unfinished")
+    sinks = {n: parquet_batch_sink(f"{scratch_dir}/out/{n}", "second") for n in J.COUNTERS}
+    config = J.JobConfig(trigger={"processingTime": "0 seconds"})
+    J.run_available({"counters": J.start_counters(unfinished, sinks, f"{scratch_dir}/new", config)})
+    rows = read_batches(spark, f"{scratch_dir}/out/total").collect()
+    assert written == {"00:00": 4} and len(rows) == 3
+    assert _counts(spark, scratch_dir, "total") == {"00:00": 4, "00:01": 2, "00:02": 1}
+
+
 def test_topic_is_read_from_planned_and_latest_offsets(spark, scratch_dir):
     _land(spark, scratch_dir, SCRIPT)
 
