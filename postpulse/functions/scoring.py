@@ -96,7 +96,7 @@ def found_terms(text: Column, terms, *, is_lower: bool = False) -> Column:
     return F.when(lt.isNotNull(), F.array_compact(F.array(*[F.when(_found(lt, t), F.lit(t)) for t in terms])))
 
 
-def confidence_from_found(intent_found: Column, topic_found: Column, topic_size: int) -> Column:
+def confidence_from_found(intent_found: Column, topic_found: Column, topic_size: int | Column) -> Column:
     """The score from found-term arrays (see ``found_terms``)."""
     hit = F.when(intent_found.isNotNull(), F.size(intent_found) > 0)
     return confidence_from_hits(hit, F.size(topic_found), topic_size)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,7 @@ from .columns import compute_once
 from .posts import LOWER_TEXT, with_lower_text
 
 
-#: Letters of the runs that terms are looked up by.
-RUN = 4
-#: Terms up to this many (some tens of bytes each) are sent to every task; more take part in a shuffled join.
-BROADCAST_TERMS = 500_000
-#: More terms than this are looked up by their letters instead of one by one.
+#: More terms than this are looked for at once instead of one by one.
 FEW_TERMS = 500
 
 
@@ -40,18 +38,13 @@ def lexicon_problems(lexicons: DataFrame) -> DataFrame:
     )
 
 
-def valid_terms(lexicons: DataFrame) -> DataFrame:
-    """The distinct terms of the lexicons without any problem."""
-    bad = lexicon_problems(lexicons).select("lexicon").distinct()
-    return lexicons.join(bad, "lexicon", "left_anti").select("lexicon", "category", "position", "term").distinct()
-
-
 def valid_lexicons(lexicons: DataFrame) -> list[Lexicon]:
     """Lexicons without any problem, read in position order.
 
     Lexicons are configuration: their size does not grow with the posts.
     """
-    good = valid_terms(lexicons)
+    bad = lexicon_problems(lexicons).select("lexicon").distinct()
+    good = lexicons.join(bad, "lexicon", "left_anti").select("lexicon", "category", "position", "term").distinct()
     by_name: dict[str, dict[str, list[tuple[int, str]]]] = {}
     for r in good.collect():
         by_name.setdefault(r.lexicon, {"intent": [], "topic": []}).setdefault(r.category, []).append(
@@ -98,44 +91,54 @@ def score_with_lexicons(posts: DataFrame, lexicons: list[Lexicon], keep=("id",),
     return with_found.select(*keep, F.inline(F.array(*per))).select("lexicon", *keep, "confidence", "keywords")
 
 
-def letter_runs(text: Column, size: int) -> Column:
-    """The distinct runs of ``size`` neighbouring characters of a text."""
-    chars = F.split(text, "")
-    starts = F.when(F.size(chars) >= size, F.sequence(F.lit(1), F.size(chars) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(chars, i, F.lit(size)), "")))
-
+class TermFinder:
+    """All terms of all lexicons in one automaton, which reads a text once."""
+
+    def __init__(self, lexicons: list[Lexicon]):
+        entries: dict[str, list[int]] = {}
+        self.terms = [(i, category, term) for i, lex in enumerate(lexicons) for category in ("intent", "topic") for term in getattr(lex, category)]
+        for number, (_, _, term) in enumerate(self.terms):
+            entries.setdefault(term, []).append(number)
+        self.automaton = ahocorasick.Automaton()
+        for term, numbers in entries.items():
+            self.automaton.add_word(term, numbers)
+        self.automaton.make_automaton()
+        self.lexicons = range(len(lexicons))
+
+    def find(self, text: str) -> list[tuple[list[str], list[str]]]:
+        """The found intent and topic terms of each lexicon, in its order."""
+        found: list[tuple[list[str], list[str]]] = [([], []) for _ in self.lexicons]
+        hits = {id(numbers): numbers for _, numbers in self.automaton.iter(text)} if self.terms else {}
+        for number in sorted(n for numbers in hits.values() for n in numbers):
+            lexicon, category, term = self.terms[number]
+            found[lexicon][category == "topic"].append(term)
+        return found
+
+
+def score_at_once(posts: DataFrame, lexicons: list[Lexicon], keep=("id",), text: str = "text") -> DataFrame:
+    """:func:`score_with_lexicons` for lexicons of thousands of terms.
+
+    The time for a text follows its length and what it holds, not the number
+    of terms.  Only the lower-cased text goes through Python.  The lexicons,
+    some megabytes for a hundred thousand terms, are broadcast.
+    """
+    shared = posts.sparkSession.sparkContext.broadcast(lexicons)
+    finder: list[TermFinder] = []
 
-def score_by_index(posts: DataFrame, terms: DataFrame, keep=("id",), text: str = "text") -> DataFrame:
-    """:func:`score_with_lexicons` for lexicons of thousands of terms, given as a table.
+    def run(texts: pa.Array) -> pa.Array:
+        if not finder:
+            finder.append(TermFinder(shared.value))
+        rows = [[{"lexicon": i, "intent": a, "topic": b} for i, (a, b) in enumerate(finder[0].find(t))] for t in texts.to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct([("lexicon", pa.int32()), ("intent", pa.list_(pa.string())), ("topic", pa.list_(pa.string()))])))
 
-    ``terms`` is that of :func:`valid_terms`.  Each term waits under one short
-    run of its letters, the one that fewest terms share, and is looked for only
-    in texts that have the run.  A text's work thus follows its length and what
-    it may hold, not the number of terms.
-    """
-    size = F.least(F.length("term"), F.lit(RUN)).cast("int")
-    sized = terms.withColumn("size", size)
-    sizes = sorted(r["size"] for r in sized.select("size").distinct().collect())
-    runs = F.when(F.lit(False), F.array().cast("array<string>"))
-    for n in sizes:
-        runs = runs.when(F.col("size") == n, letter_runs(F.col("term"), n))
-    waiting = sized.select("lexicon", "category", "position", "term", F.explode(runs).alias("run"))
-    shared = waiting.groupBy("run").agg(F.count_distinct("term").alias("shared"))
-    index = waiting.join(shared, "run").groupBy("lexicon", "category", "position", "term").agg(F.min_by("run", F.struct("shared", "run")).alias("run"))
-    # Every text has the empty run, under which each lexicon waits itself, so that texts without terms get a row too.
-    itself = terms.groupBy("lexicon").agg(F.lit("").alias("category"), F.lit(-1).alias("position"), F.lit("").alias("term"), F.lit("").alias("run"))
-    index = index.unionByName(itself)
-    index = F.broadcast(index) if index.count() <= BROADCAST_TERMS else index
-
-    lowered = with_lower_text(posts.where(F.col(text).isNotNull()), text).select(*keep, LOWER_TEXT)
-    lowered = lowered.withColumn("_row", F.monotonically_increasing_id())
-    own = F.concat(F.array(F.lit("")), *[letter_runs(F.col(LOWER_TEXT), n) for n in sizes])
-    hits = lowered.select("*", F.explode(own).alias("run")).join(index, "run").where(F.col(LOWER_TEXT).contains(F.col("term")))
-    found = hits.groupBy("_row", *keep, "lexicon").agg(
-        F.count_if(F.col("category") == "intent").alias("intent"), F.count_if(F.col("category") == "topic").alias("topic"),
-        F.array_sort(F.collect_list(F.when(F.col("term") != "", F.struct("category", "position", "term")))).alias("terms"),
+    lowered = with_lower_text(posts.where(F.col(text).isNotNull()), text)
+    found = F.arrow_udf(run, "array<struct<lexicon:int,intent:array<string>,topic:array<string>>>")(F.col(LOWER_TEXT))
+    rows = lowered.select(*keep, found.alias("_found")).select(*keep, F.inline("_found"))
+    names = F.array(*[F.lit(lex.name) for lex in lexicons])
+    topics = F.array(*[F.lit(float(len(lex.topic)) or None).cast("double") for lex in lexicons])
+    intent, topic = F.col("intent"), F.col("topic")
+    return rows.select(
+        F.get(names, F.col("lexicon")).alias("lexicon"), *keep,
+        scoring.confidence_from_found(intent, topic, F.get(topics, F.col("lexicon"))).alias("confidence"),
+        scoring.keywords_from_found(intent, topic).alias("keywords"),
     )
-    topics = F.broadcast(terms.groupBy("lexicon").agg(F.count_if(F.col("category") == "topic").cast("double").alias("topics")))
-    score = scoring.confidence_from_hits(F.col("intent") > 0, F.col("topic"), F.nullif("topics", F.lit(0.0)))
-    # The category names sort as the keywords do: intent terms first.
-    return found.join(topics, "lexicon").select("lexicon", *keep, score.alias("confidence"), F.array_join("terms.term", ",").alias("keywords"))

@@ -212,7 +212,6 @@ def lexicon_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lexicon_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived posts scored with every valid alternative lexicon."""
-    posts, lexicons = archive(spark, base_dir).select("id", "text"), read_table(spark, base_dir, "lexicons")
-    if lexicons.count() > L.FEW_TERMS:
-        return L.score_by_index(posts, L.valid_terms(lexicons))
-    return L.score_with_lexicons(posts, L.valid_lexicons(lexicons))
+    lexicons = L.valid_lexicons(read_table(spark, base_dir, "lexicons"))
+    score = L.score_with_lexicons if sum(len(x.intent) + len(x.topic) for x in lexicons) <= L.FEW_TERMS else L.score_at_once
+    return score(archive(spark, base_dir).select("id", "text"), lexicons)

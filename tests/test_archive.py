@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from postpulse.functions.lexicon import Lexicon
 from postpulse.operators import lexicons, neardup
 from postpulse.operators import rules as R
 from postpulse.plans import archive, rulesets
@@ -278,25 +279,22 @@ def test_rule_hit_rates(spark, sf001):
     assert got == {k: (v, high[k]) for k, v in want.items()}
 
 
-def test_many_terms_are_found_by_their_letters(spark, base):
+def test_many_terms_are_found_at_once(spark, base):
     rng = random.Random(9)
     letters = ["a", "e", "i", "n", "g", " ", "r", "s", "t", "o", "é", "ai", "hir", "dev"]
     words = sorted({t for row in _archive(base) for t in (row["text"] or "").lower().split() if "," not in t})
     terms = rng.sample(words, min(len(words), 1500)) + ["".join(rng.choices(letters, k=rng.randrange(1, 5))).strip() for _ in range(1500)]
     terms = [t for t in dict.fromkeys(terms) if t and t == t.lower()]
-    rows = [("many", ("intent", "topic")[i % 2], i, t) for i, t in enumerate(terms)] + [("none", "intent", 0, "no such term"), ("none", "topic", 1, "x" * 9)]
+    many = [Lexicon(tuple(terms[::2]), tuple(terms[1::2]), name="many"), Lexicon(("no such term",), (), name="none"), Lexicon((terms[0],), tuple(terms[:9]), name="few")]
     posts = spark.read.parquet(f"{base}/post_archive.parquet").select("id", "text").limit(400)
-    got = lexicons.score_by_index(posts, spark.createDataFrame(rows, "lexicon string, category string, position int, term string"))
-    want = collections.Counter()
-    for post in posts.collect():
-        if post.text is not None:
-            for name in ("many", "none"):
-                intent, topic = ([t for n, c, _, t in rows if (n, c) == (name, category)] for category in ("intent", "topic"))
-                want[name, post.id, model.confidence(post.text, intent, topic), model.keywords(post.text, tuple(intent), tuple(topic))] += 1
-    assert collections.Counter(map(tuple, got.collect())) == want
+    want = collections.Counter(
+        (x.name, post.id, model.confidence(post.text, x.intent, x.topic), model.keywords(post.text, x.intent, x.topic))
+        for post in posts.collect() if post.text is not None for x in many
+    )
+    assert collections.Counter(map(tuple, lexicons.score_at_once(posts, many).collect())) == want
 
 
 def test_both_ways_to_score_with_lexicons_agree(spark, base):
-    terms = lexicons.valid_terms(spark.read.parquet(f"{base}/lexicons.parquet"))
+    valid = lexicons.valid_lexicons(spark.read.parquet(f"{base}/lexicons.parquet"))
     posts = spark.read.parquet(f"{base}/post_archive.parquet").select("id", "text")
-    assert collections.Counter(map(tuple, lexicons.score_by_index(posts, terms).collect())) == collections.Counter(map(tuple, archive.lexicon_scores(spark, base).collect()))
+    assert collections.Counter(map(tuple, lexicons.score_at_once(posts, valid).collect())) == collections.Counter(map(tuple, archive.lexicon_scores(spark, base).collect()))
