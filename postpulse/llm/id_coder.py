@@ -5,14 +5,18 @@ alone and has its own checksum.  Within a block, the last id that followed the
 two ids before and the last that followed the one id before are predictions of
 order 2 and 1.  The chance that a prediction is right is learnt twice, from its
 own recent success and from the success of both, and the two are averaged.  If
-neither is right, an adaptive order-0 model codes the id's number of bits, and
-the bits follow.
+neither is right, the order-0 prediction decides: ids go by their rank in the
+record, the most frequent first, and an adaptive model codes the rank's number
+of bits.  Ids of one such class are about equally frequent, so the other bits
+follow as they are.
 
 All blocks of a record are coded side by side: one numpy operation does the same
 step for every block.
 
-A record is little-endian: magic, number of ids and of blocks (3 x 4 bytes),
-then for each block its crc32 and coded bytes (2 x 4), then the coded blocks.
+A record is little-endian: magic, number of ids and of blocks, crc32 and length
+of the rank table (5 x 4 bytes), for each block its crc32 and coded bytes
+(2 x 4), then the rank table and the coded blocks.  The table holds the distinct
+ids of each class in ascending order, as compressed differences.
 Ids are below 131,072.
 """
 
@@ -22,8 +26,8 @@ import zlib
 
 import numpy as np
 
-MAGIC = 0x31434449
-BLOCK = 2_048
+MAGIC = 0x32434449
+BLOCK = 4_096
 _U = np.uint64
 _TOP, _BOTTOM, _MASK = _U(1 << 32), _U(1 << 20), _U((1 << 48) - 1)
 _TABLE = 1_024
@@ -166,36 +170,58 @@ def _block_lengths(count: int) -> np.ndarray:
     return np.diff(np.append(np.arange(0, count, BLOCK), count))
 
 
+def _classes(distinct: int) -> np.ndarray:
+    """The number of bits of the ranks 0, 1, 2 ..."""
+    return np.frexp(np.arange(distinct, dtype=np.float64))[1]
+
+
+def _by_rank(ids: np.ndarray) -> np.ndarray:
+    """The distinct ids, more frequent classes first and ascending inside a class."""
+    counts = np.bincount(ids)
+    found = np.flatnonzero(counts)
+    found = found[np.argsort(-counts[found], kind="stable")]
+    return found[np.lexsort((found, _classes(len(found))))]
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """One record of all ``ids``."""
     ids = np.asarray(ids, np.int64)
     if len(ids) and (ids.min() < 0 or ids.max() >= 1 << 17):
         raise ValueError("ids must be from 0 to 131,071")
+    order = _by_rank(ids)
+    rank = np.zeros(1 << 17, np.int32)
+    rank[order] = np.arange(len(order))
+    ranks = zlib.compress(np.diff(order, prepend=0).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 9)
     lengths = _block_lengths(len(ids))
     table = np.zeros((len(lengths), BLOCK), np.int32)
-    table.reshape(-1)[: len(ids)] = ids
+    table.reshape(-1)[: len(ids)] = rank[ids]
     coder = _Lanes(len(lengths), 3 * BLOCK + 4)
     _run(coder, lengths, np.ascontiguousarray(table.T[: int(lengths.max(initial=0))]))
     coded = coder.finish()
-    sums = [zlib.crc32(row[:n].astype("<u4").tobytes()) for row, n in zip(table, lengths, strict=True)]
-    head = np.array([MAGIC, len(ids), len(coded), *(v for c, s in zip(coded, sums, strict=True) for v in (s, len(c)))], "<u4")
-    return head.tobytes() + b"".join(coded)
+    sums = [zlib.crc32(ids[at : at + BLOCK].astype("<u4").tobytes()) for at in range(0, len(ids), BLOCK)]
+    head = [MAGIC, len(ids), len(coded), zlib.crc32(ranks), len(ranks), *(v for c, s in zip(coded, sums, strict=True) for v in (s, len(c)))]
+    return np.array(head, "<u4").tobytes() + ranks + b"".join(coded)
 
 
 def decode_ids(record: bytes) -> np.ndarray:
-    """All ids of a record; a damaged block raises ValueError."""
-    magic, count, blocks = np.frombuffer(record, "<u4", 3).tolist()
+    """All ids of a record; a damaged block or rank table raises ValueError."""
+    magic, count, blocks, ranks_sum, ranks_size = np.frombuffer(record, "<u4", 5).tolist()
     lengths = _block_lengths(count)
     if magic != MAGIC or blocks != len(lengths):
         raise ValueError("not a record of token ids")
-    head = np.frombuffer(record, "<u4", 2 * blocks, 12).reshape(-1, 2).astype(np.int64)
-    data = np.frombuffer(record, "<u2", offset=12 + 8 * blocks)
+    head = np.frombuffer(record, "<u4", 2 * blocks, 20).reshape(-1, 2).astype(np.int64)
+    body = 20 + 8 * blocks
+    ranks = record[body : body + ranks_size]
+    if zlib.crc32(ranks) != ranks_sum:
+        raise ValueError("the rank table of token ids is damaged")
+    order = np.cumsum(np.frombuffer(zlib.decompress(ranks), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel())
+    data = np.frombuffer(record[body + ranks_size :], "<u2")
     starts = (np.cumsum(head[:, 1]) - head[:, 1]) // 2
     try:
-        table = _run(_Lanes(blocks, 0, data, starts), lengths, None).T
+        found = _run(_Lanes(blocks, 0, data, starts), lengths, None).T
+        parts = [order[row[:n]].astype("<u4") for row, n in zip(found, lengths, strict=True)]
     except IndexError:
         raise ValueError("a block of token ids is damaged") from None
-    for row, n, want in zip(table, lengths, head[:, 0], strict=True):
-        if zlib.crc32(row[:n].astype("<u4").tobytes()) != want:
-            raise ValueError("a block of token ids is damaged")
-    return np.concatenate([row[:n] for row, n in zip(table, lengths, strict=True)]) if blocks else np.zeros(0, np.int64)
+    if any(zlib.crc32(part.tobytes()) != want for part, want in zip(parts, head[:, 0], strict=True)):
+        raise ValueError("a block of token ids is damaged")
+    return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)

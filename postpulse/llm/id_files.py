@@ -9,6 +9,7 @@ order of doc_id.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +40,8 @@ class _Words:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, list[int]] = {}
+        # Ids as 32-bit numbers: bytes take a fraction of a list's memory and are joined at once.
+        self.known: dict[str, bytes] = {}
 
     def encode_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > KNOWN_WORDS:
@@ -47,10 +49,10 @@ class _Words:
         new = [w for w in words if w not in self.known]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            self.known.update(zip(some, (e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, [array("i", e.ids).tobytes() for e in encoded], strict=True))
         found = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum())), sizes
+        return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
 @lru_cache(maxsize=1)
