@@ -11,11 +11,12 @@ consecutive words reaches ``percent``.
    ``need`` = 20 of 64 come with probability below 1e-13 (as rare as texts
    that share a 64-bit hash in a corpus of this kind).
 3. The remaining nodes put their whole sets into inverted lists, ordered by
-   length.  To reach the required overlap T, a partner must appear outside the
-   node's T - 1 longest lists, so only the shorter ones are merged to find
-   candidates.  Long lists, such as those of a passage that thousands of
-   documents quote, are not merged; they are probed when a candidate's whole
-   set is compared.
+   length.  To reach the required overlap T, a partner must appear at least
+   ``MEETINGS`` times outside the node's T - ``MEETINGS`` longest lists, so only
+   the shorter ones are merged, and a candidate's occurrences in them counted.
+   Long lists, such as those of a passage that thousands of documents quote,
+   are not merged; only for candidates that occurred often enough are they
+   looked up, when the whole sets are compared.
 4. A list's members are first compared with its most typical member, the one
    that has the largest share of its shingles in common with others, such as a
    template among its edited copies.  What that leaves in different components
@@ -39,6 +40,8 @@ SHINGLE = 5
 PERCENT = 75
 SKETCH = 64
 NEED = 20
+#: Occurrences in the shorter lists that make a candidate.
+MEETINGS = 8
 
 
 def shingle_sets(hashes: np.ndarray, offsets: np.ndarray, shingle: int) -> list[np.ndarray]:
@@ -115,7 +118,7 @@ def sharing_nodes(nodes: DataFrame, need: int = NEED, percent: int = PERCENT) ->
 
 
 def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(x, key, n, place, typical): each node's shorter inverted lists, where every partner must appear.
+    """(x, key, n, place, typical): each node's shorter inverted lists, where every partner must appear ``MEETINGS`` times.
 
     Lists with one member count as the shortest; a node with fewer shared lists
     than its required overlap can link with nothing.  ``place`` is the list's
@@ -134,7 +137,7 @@ def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         .withColumn("shared", F.count(F.lit(1)).over(own))
         .where("shared >= required")
         .withColumn("place", F.row_number().over(own.orderBy("length", "x")) + F.col("n") - F.col("shared"))
-        .where(F.col("place") <= F.col("n") - F.col("required") + 1)
+        .where(F.col("place") <= F.col("n") - F.col("required") + F.least(F.lit(MEETINGS), "required"))
         .select("x", "key", "n", "place", (F.col("shared") / F.col("n")).alias("typical"))
     )
 
@@ -167,12 +170,14 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
 
 
 def _other_pairs(lists: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Pairs of list members that are still in different components.
+    """Pairs of list members that are still in different components and meet in enough lists.
 
     Members outside a list's most frequent component are paired with the
     others; two members of that component need no comparison.  A pair that its
-    places rule out is not formed.
+    places rule out everywhere is not formed.  A set that needs fewer common
+    shingles than ``MEETINGS`` needs as few occurrences.
     """
+    required = F.ceil(F.least("n1", "n2") * percent / 100)
     placed = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     main = (
         placed.groupBy("x", "root").agg(F.count(F.lit(1)).alias("n"))
@@ -187,8 +192,12 @@ def _other_pairs(lists: DataFrame, roots: DataFrame, percent: int = PERCENT) ->
     return (
         few.join(rest, "x")
         .where((F.col("r1") != F.col("r2")) & ((F.col("r2") == F.col("main")) | (F.col("k1") < F.col("k2"))))
-        .where(within_reach(F.col("n1"), F.col("p1"), F.col("n2"), F.col("p2"), percent))
-        .select(F.greatest("k1", "k2").alias("a"), F.least("k1", "k2").alias("b")).distinct()
+        .groupBy(F.greatest("k1", "k2").alias("a"), F.least("k1", "k2").alias("b"))
+        .agg(
+            F.count(F.lit(1)).alias("met"), F.min(F.least(F.lit(MEETINGS), required)).alias("needed"),
+            F.bool_or(within_reach(F.col("n1"), F.col("p1"), F.col("n2"), F.col("p2"), percent)).alias("reach"),
+        )
+        .where("reach and met >= needed").select("a", "b")
     )
 
 
