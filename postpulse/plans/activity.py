@@ -169,12 +169,12 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def latest_deliveries(records_posts: DataFrame) -> DataFrame:
+def latest_deliveries(records_posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One post per id: the latest delivery by (timestamp, partition, offset,
-    topic), plus the number of deliveries.  A single combinable aggregate
-    (``max_by``), so no per-id sort is needed."""
+    topic), plus the number of deliveries, by one combinable aggregate
+    (``max_by``).  Columns named in ``keep`` come from the same delivery."""
     order = F.struct("timestamp", "partition", "offset", "topic")
-    row = F.struct("value", "text", "author_id", "created_at", "timestamp", "partition", "offset", "topic")
+    row = F.struct("value", "text", "author_id", "created_at", "timestamp", "partition", "offset", "topic", *keep)
     return (
         records_posts.where(F.col("id").isNotNull())
         .groupBy("id")
@@ -193,6 +193,26 @@ def latest_post_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def place_skill_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic terms of likely job posts per tagged place, and how much more often
+    each is asked for there than over all places."""
+    located = feed_posts(spark, base_dir, keep=RECORD_META, payload=True)
+    located = located.withColumn("place_id", P.field(F.col(posts.PAYLOAD), "$.data.geo.place_id")).drop(posts.PAYLOAD)
+    latest = posts.with_found_terms(latest_deliveries(located, keep=("place_id",)).where(F.col("place_id").isNotNull()))
+    likely = latest.select("place_id", F.col(posts.TOPIC_FOUND).alias("skills"), *posts.score_columns()).where(F.col("confidence") > _high())
+    # One row for each post under the empty skill, so that shares need no second pass over the posts.
+    skills = likely.select("place_id", F.explode(F.concat(F.array(F.lit("")), "skills")).alias("skill"))
+    counts = skills.groupBy("place_id", "skill").agg(F.count(F.lit(1)).alias("posts"))
+    place, everywhere = Window.partitionBy("place_id"), counts.groupBy("skill").agg(F.sum("posts").alias("all_posts"))
+    whole = everywhere.where("skill = ''").select(F.col("all_posts").alias("total"))
+    shares = everywhere.join(F.broadcast(whole)).select("skill", (F.col("all_posts") / F.col("total")).alias("share"))
+    placed = counts.withColumn("place_posts", F.max(F.when(F.col("skill") == "", F.col("posts"))).over(place)).where("skill != ''")
+    # A lexicon has few terms, so each place has few rows and the shares are a short list.
+    return placed.join(F.broadcast(shares), "skill").select(
+        "place_id", "skill", "posts", "place_posts", (F.col("posts") / F.col("place_posts") / F.col("share")).alias("quotient")
+    )
+
+
 def late_arrivals(spark: SparkSession, base_dir: str, delay_seconds: int = 60) -> DataFrame:
     """Per event hour: posts, posts arriving more than ``delay_seconds`` late, worst lag."""
     e = feed_timed(spark, base_dir, keep=("timestamp",)).select("timestamp", "createddatetimeutc")

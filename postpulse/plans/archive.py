@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.lexicon import JOB_LEXICON
+from ..functions.scoring import found_terms
 from ..functions.timefmt import event_time, utc_date
+from ..functions.tokens import token_string
 from ..operators import lexicons as L
 from ..operators import posts as PO
 from ..operators import rule_search
 from ..operators import rules as R
+from ..operators.columns import compute_once
 from ..operators.rulesets import rule_table
 from ..sources.tables import read_table
 
@@ -129,6 +133,25 @@ def heuristic_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.groupBy("label_job", "predicted").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def lexicon_term_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and two-word phrases of reviewed posts, with how much more often
+    they occur in job postings, to extend the scoring lexicon."""
+    labelled = archive(spark, base_dir).select("id", "text", "label_job").where(
+        F.col("text").isNotNull() & F.col("label_job").isNotNull()
+    ).distinct()
+    words = compute_once(labelled, words=F.filter(F.split(token_string(F.col("text")), " "), lambda w: w != ""))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = F.array_distinct(F.concat("words", F.array_compact(pairs)))
+    job = F.col("label_job")
+    counts = words.select("label_job", F.explode(terms).alias("term")).groupBy("term").agg(
+        F.count_if(job).alias("job_posts"), F.count_if(~job).alias("other_posts")
+    )
+    share = F.broadcast(labelled.agg(F.avg(job.cast("int")).alias("share")))
+    known = F.size(found_terms(F.col("term"), (*JOB_LEXICON.intent, *JOB_LEXICON.topic), is_lower=True)) > 0
+    lift = F.col("job_posts") / (F.col("job_posts") + F.col("other_posts")) / F.nullif("share", F.lit(0.0))
+    return counts.join(share).select("term", "job_posts", "other_posts", lift.alias("lift"), known.alias("in_lexicon"))
+
+
 def url_domain_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct posts and authors linking to each web host."""
     links = archive(spark, base_dir).select(

@@ -6,6 +6,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from postpulse.functions.lexicon import JOB_TOPIC_TERMS
 from postpulse.operators.rules import JOB_RULES
 from postpulse.plans import activity, archive, feed
 from tests import model
@@ -110,3 +111,38 @@ def test_places_and_points(spark, base):
             points.add((row["id"], *numbers, abs(numbers[0]) <= 180 and abs(numbers[1]) <= 90))
     assert _rows(archive.place_counts(spark, base)) == Counter((place, *map(len, sets)) for place, sets in places.items())
     assert _rows(archive.geo_points(spark, base)) == Counter(points)
+
+
+def test_skills_by_place(spark, base):
+    latest = {}
+    for record, line, p in _posts(base):
+        order = (record["timestamp"], record["partition"], record["offset"], record["topic"])
+        if p["id"] is not None and (p["id"] not in latest or order > latest[p["id"]][0]):
+            latest[p["id"]] = (order, (json.loads(line)["data"].get("geo") or {}).get("place_id"), p["text"])
+    places, skills = Counter(), Counter()
+    for _, place, text in latest.values():
+        if place is not None and model.confidence(text) > 0.5:
+            places[place] += 1
+            skills.update((place, t) for t in JOB_TOPIC_TERMS if t in text.lower())
+    overall = Counter()
+    for (_, skill), n in skills.items():
+        overall[skill] += n
+    got = {(r.place_id, r.skill): (r.posts, r.place_posts, r.quotient) for r in activity.place_skill_demand(spark, base).collect()}
+    assert got == {
+        (place, skill): (n, places[place], pytest.approx(n / places[place] / (overall[skill] / places.total())))
+        for (place, skill), n in skills.items()
+    }
+
+
+def test_lexicon_term_candidates(spark, base):
+    examples = {(r["id"], r["text"], r["label_job"]) for r in _table(base, "post_archive") if r["text"] is not None and r["label_job"] is not None}
+    counts = {True: Counter(), False: Counter()}
+    for _, text, label in examples:
+        words = model.tokens(text)
+        counts[label].update({*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))})
+    share = sum(label for _, _, label in examples) / len(examples)
+    got = {r.term: (r.job_posts, r.other_posts, r.lift, r.in_lexicon) for r in archive.lexicon_term_candidates(spark, base).collect()}
+    assert got == {
+        t: (counts[True][t], counts[False][t], pytest.approx(counts[True][t] / (counts[True][t] + counts[False][t]) / share), model.keywords(t) != "")
+        for t in counts[True] | counts[False]
+    }
