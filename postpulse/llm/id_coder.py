@@ -27,7 +27,7 @@ import zlib
 import numpy as np
 
 MAGIC = 0x32434449
-BLOCK = 4_096
+BLOCK = 2_048
 _U = np.uint64
 _TOP, _BOTTOM, _MASK = _U(1 << 32), _U(1 << 20), _U((1 << 48) - 1)
 _TABLE = 1_024
@@ -185,9 +185,10 @@ def _by_rank(ids: np.ndarray) -> np.ndarray:
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """One record of all ``ids``."""
-    ids = np.asarray(ids, np.int64)
+    ids = np.asarray(ids)
     if len(ids) and (ids.min() < 0 or ids.max() >= 1 << 17):
         raise ValueError("ids must be from 0 to 131,071")
+    ids = ids.astype(np.int32, copy=False)
     order = _by_rank(ids)
     rank = np.zeros(1 << 17, np.int32)
     rank[order] = np.arange(len(order))
@@ -224,4 +225,4 @@ def decode_ids(record: bytes) -> np.ndarray:
         raise ValueError("a block of token ids is damaged") from None
     if any(zlib.crc32(part.tobytes()) != want for part, want in zip(parts, head[:, 0], strict=True)):
         raise ValueError("a block of token ids is damaged")
-    return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint32)

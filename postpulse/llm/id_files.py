@@ -27,7 +27,7 @@ from .textbytes import row_chunks, string_buffer
 #: Text that is tokenised and coded together.
 RECORD_BYTES = 24 << 20
 #: Words whose ids each Python worker keeps.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 class _Words:
@@ -102,7 +102,7 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids = id_coder.decode_ids(row["record"]).astype("<u4")
+                ids = id_coder.decode_ids(row["record"])
                 ends = np.concatenate([[0], np.cumsum(row["n_tokens"])]).astype(np.int64)
                 for lo in range(0, len(ends) - 1, 2000):
                     own = ends[lo : lo + 2001]
