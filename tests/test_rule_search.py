@@ -120,6 +120,16 @@ def test_saved_search_digest(spark, sf0001, odd, sf):
     assert got == want and want
 
 
+def test_many_rules_on_one_term_are_counted_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(rule_search, "BLOCK_SIGNATURES", 4)
+    monkeypatch.setattr(rule_search, "BLOCK_RULES", 6)
+    rules = [(i // 4, i % 4, f"hiring (w{i % 7} OR w{i % 5})") for i in range(40)]
+    posts = [(str(i % 45), f"hiring w{i % 9} w{i % 4}", "en", False) for i in range(60)]
+    rows = [dict(zip(("id", "text", "lang", "is_retweet"), p, strict=True)) for p in posts]
+    got = result(rule_search.backtest(spark.createDataFrame(rules, RULES), spark.createDataFrame(posts, POSTS)))
+    assert got == expected(rules, rows)
+
+
 def test_long_rules_are_read(spark):
     rule = " ".join(f"(word{i} OR other)" for i in range(3000))
     rows = spark.createDataFrame([(1, 0, rule), (1, 1, rule + " )")], RULES)
