@@ -130,6 +130,18 @@ def test_many_rules_on_one_term_are_counted_block_by_block(spark, monkeypatch):
     assert got == expected(rules, rows)
 
 
+def test_finds_of_a_search_are_ranked_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(rule_search, "BLOCK_SIGNATURES", 16)
+    # One id is stored with many texts, each with terms of its own, and is the best find of all of them.
+    texts = [("0", f"hiring w{i}", 0.9) for i in range(9)] + [(str(i), f"hiring w{i % 9}", 0.5 + i / 1000) for i in range(1, 60)]
+    posts = spark.createDataFrame(texts, "id string, text string, confidence float").selectExpr(
+        "*", "'en' lang", "false is_retweet", "date'2026-03-02' day", "timestamp'2026-03-02 10:00:00' event_time"
+    )
+    searches = spark.createDataFrame([(1, "hiring"), (1, "w3"), (2, "w1"), (2, "w2"), (3, "none")], "ruleset_id long, value string")
+    got = {(r.ruleset_id, r["rank"]): r.id for r in rule_search.best_finds(searches, posts, 3).collect()}
+    assert got == {(1, 1): "0", (1, 2): "59", (1, 3): "58", (2, 1): "0", (2, 2): "56", (2, 3): "55"}
+
+
 def test_long_rules_are_read(spark):
     rule = " ".join(f"(word{i} OR other)" for i in range(3000))
     rows = spark.createDataFrame([(1, 0, rule), (1, 1, rule + " )")], RULES)
