@@ -262,6 +262,13 @@ def test_no_near_copy_is_left_in_another_group(spark):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
 
 
+def test_signatures_are_not_sent_whole_to_every_task(spark):
+    sigs = spark.range(50).selectExpr("id node", "array_repeat(id % 5, 64) sig")
+    pairs = neardup.near_pairs(spark.createDataFrame([(7, 2), (8, 2)], "src long, dst long"), sigs, 32)
+    assert [tuple(r) for r in pairs.collect()] == [(7, 2)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rule_hit_rates(spark, sf001):
     rules = _rules(sf001)
     want = collections.Counter()
