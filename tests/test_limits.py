@@ -1,5 +1,7 @@
 """Long texts, long chains, stored tables and stream stops at their edges."""
 
+import re
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -19,6 +21,13 @@ def test_long_chain_is_one_component(spark):
     assert groups == {k: "k000" for k in keys} | {"alone": "alone"}
 
 
+def test_size_estimate_does_not_grow_with_every_round(spark, capsys):
+    edges = spark.range(1, 600).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst"))
+    neardup.connected_components(edges, spark.range(600).select(F.col("id").alias("key"))).explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert sizes and not [size for size in sizes if "E+" in size]
+
+
 def test_long_post_survives_jdbc_and_scan_stays_parallel(spark):
     url = jdbc.embedded_derby_url(spark)
     row = [("v" * 50_000, "1", "x" * 40_000, "2", "a,b")]
