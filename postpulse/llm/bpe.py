@@ -24,7 +24,7 @@ from .pieces import encode_column
 from .textbytes import row_chunks, string_buffer
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: Words whose ids each Python worker keeps.
 KNOWN_WORDS = 600_000
 #: Words of more bytes than this are merged one at a time.
