@@ -24,13 +24,13 @@ from .pieces import encode_column
 from .textbytes import row_chunks, string_buffer
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: Words whose ids each Python worker keeps.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 #: Words of more bytes than this are merged one at a time.
 SHORT_WORD = 65
 #: Pieces of text that are split and merged together.
-PIECES = 50_000
+PIECES = 20_000
 _NONE = 1 << 62
 _BITS = 20
 
@@ -255,8 +255,7 @@ def encode_texts(docs: DataFrame, definition: str, output: str = "ids") -> DataF
     def run(batches):
         own = codec(shared.value)
         for batch in batches:
-            _, offsets = string_buffer(batch.column("text"))
-            for lo, hi in row_chunks(offsets, BATCH_BYTES):
+            for lo, hi in row_chunks(string_buffer(batch.column("text"))[1], BATCH_BYTES):
                 part = batch.slice(lo, hi - lo)
                 ids, ends = encode_column(part.column("text"), own.encode_all)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
