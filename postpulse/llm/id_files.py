@@ -27,7 +27,7 @@ from .textbytes import row_chunks, string_buffer
 #: Text that is tokenised and coded together.
 RECORD_BYTES = 24 << 20
 #: Words whose ids each Python worker keeps.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 
 class _Words:
@@ -72,7 +72,7 @@ def write_id_files(docs: DataFrame, definition: str, end_id: int, path: str) ->
     def run(batches):
         words, part, place = _words(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            _, offsets = string_buffer(batch.column("text"))
+            offsets = string_buffer(batch.column("text"))[1]
             for lo, hi in row_chunks(offsets, RECORD_BYTES):
                 ids, ends = encode_column(batch.column("text").slice(lo, hi - lo), words.encode_all)
                 ids = np.insert(ids, ends[1:], end_id)
