@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -142,6 +143,12 @@ def test_finds_of_a_search_are_ranked_before_they_are_shuffled(spark, monkeypatc
     assert got == {(1, 1): "0", (1, 2): "59", (1, 3): "58", (2, 1): "0", (2, 2): "56", (2, 3): "55"}
 
 
+def test_posts_are_copied_for_few_blocks_of_rules(spark):
+    posts, rules = spark.range(5).withColumnRenamed("id", "post"), spark.range(8000).withColumnRenamed("id", "ruleset_id")
+    blocks = rule_search.compare(posts, "post", rules, lambda found, own: pd.DataFrame({"posts": [len(found)], "rules": [len(own)]}), "posts long, rules long")
+    assert [tuple(r) for r in blocks.collect()] == [(5, 8000)]
+
+
 def test_long_rules_are_read(spark):
     rule = " ".join(f"(word{i} OR other)" for i in range(3000))
     rows = spark.createDataFrame([(1, 0, rule), (1, 1, rule + " )")], RULES)
