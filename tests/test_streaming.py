@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 from collections import Counter
 
 from postpulse.operators import counters
@@ -148,6 +149,23 @@ def test_posts_and_rejects_share_one_parse(spark, scratch_dir):
     assert rej == [(0, "malformed_json"), (1, "missing_text")]
 
 
+def test_every_query_has_a_source_of_its_own(spark, scratch_dir):
+    _land(spark, scratch_dir, SCRIPT)
+    opened = []
+
+    def records():
+        opened.append(_records(spark, scratch_dir))
+        return opened[-1]
+
+    cfg = J.JobConfig(trigger={"processingTime": "0 seconds"})
+    queries = J.start_post_analytics(records, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", cfg)
+    J.run_available(queries)
+    sources = {re.search(r"replay_\w+", df._jdf.queryExecution().analyzed().toString())[0] for df in opened}
+    assert len(sources) == len(opened) == len(queries) == 2
+    assert read_batches(spark, f"{scratch_dir}/out/posts").count() == 9
+    assert _counts(spark, scratch_dir, "total")
+
+
 def test_shared_counters_equal_separate_ones(spark, scratch_dir):
     _land(spark, scratch_dir, SCRIPT)
     names = ["total", "high", "keywords"]
